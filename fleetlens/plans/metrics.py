@@ -9,6 +9,7 @@ from ..functions.timecols import utc_literal
 from ..operators import metrics as mt
 from ..operators.upsert import keyed_upsert
 from . import inputs
+from .sql_parts import READINGS_CTE, ZONE_METRICS_CTE, with_ctes
 
 UPSERT_CUTOFF = "2025-09-08T00:00:00"
 
@@ -54,3 +55,46 @@ def zone_metrics_upsert(spark: SparkSession, data_dir: str, cutoff: str = UPSERT
     touched = mt.with_hour_window(t.where(F.col("broker_time") >= cut)).select("window_start", "zone").distinct()
     updates = mt.zone_window_metrics(t).join(touched, ["window_start", "zone"], "left_semi")
     return keyed_upsert(target, updates, ["window_start", "zone"])
+
+
+# Reference SQL (DuckDB) of the metric jobs, used by the tests.
+ZONE_WINDOW_METRICS_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="SELECT * FROM zone_metrics")
+
+LATEST_ZONE_WINDOWS_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
+SELECT DISTINCT ON (zone) zone, window_start, window_end, active_vehicles,
+       trips_completed AS trips_per_hour, idle_ratio, earnings
+FROM zone_metrics
+WHERE window_start >= (SELECT max(window_start) FROM zone_metrics) - INTERVAL 2 HOUR
+ORDER BY zone, window_start DESC""")
+
+LATEST_HOUR_EARNINGS_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
+SELECT coalesce(sum(earnings), 0) AS total_earnings, count(*) AS zones
+FROM (
+  SELECT DISTINCT ON (zone) zone, earnings FROM zone_metrics
+  WHERE window_start >= (SELECT max(window_start) FROM zone_metrics) - INTERVAL 2 HOUR
+  ORDER BY zone, window_start DESC
+)""")
+
+RECENT_ZONE_WINDOWS_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
+SELECT row_number() OVER (ORDER BY window_start DESC, zone) AS pos, *
+FROM zone_metrics ORDER BY window_start DESC, zone LIMIT 24""")
+
+ZONE_HOUR_PROFILE_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
+SELECT zone, CAST(hour(window_start) AS INTEGER) AS hour_of_day, count(*) AS windows,
+       sum(earnings) AS earnings, sum(trips_completed) AS trips,
+       sign(sum(earnings)) * CAST((2 * abs(CAST(sum(earnings) * 100 AS HUGEINT)) + count(*)) // (2 * count(*))
+                                  AS DECIMAL(18, 0)) / 100 AS avg_earnings,
+       CAST((2 * sum(idle_events) * 10000 + greatest(sum(on_trip_events + idle_events + enroute_events), 1))
+            // (2 * greatest(sum(on_trip_events + idle_events + enroute_events), 1)) AS DECIMAL(18, 0)) / 10000
+         AS idle_share
+FROM zone_metrics GROUP BY zone, hour(window_start)""")
+
+ZONE_EARNINGS_BALANCE_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
+SELECT f.event_date, coalesce(w.window_earnings, 0) AS window_earnings, f.fare_total, f.fare_rows,
+       coalesce(w.window_earnings, 0) = f.fare_total AS balanced
+FROM (SELECT CAST(event_time AS DATE) AS event_date,
+             round(coalesce(sum(CAST(fare AS DECIMAL(24, 6))), 0), 2) AS fare_total,
+             count(fare) AS fare_rows
+      FROM tagged GROUP BY 1) f
+LEFT JOIN (SELECT CAST(window_start AS DATE) AS event_date, sum(earnings) AS window_earnings
+           FROM zone_metrics GROUP BY 1) w USING (event_date)""")

@@ -15,6 +15,7 @@ from ..operators.expenses import expense_days, passed_cost_rows
 from ..operators.upsert import keyed_upsert
 from ..schemas import PROFIT_COLUMNS
 from . import inputs
+from .sql_parts import EXPENSE_CTE, READINGS_CTE, RECONCILIATION_CTE, with_ctes
 
 DEFAULT_DAY = "2025-09-03"
 DEFAULT_AS_OF = "2025-09-10T06:00:00"
@@ -117,3 +118,62 @@ def loss_by_main_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprofitable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.unprofitable_alerts(inputs.reconciliation(spark, data_dir), inputs.alert_log(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the profitability jobs, used by the tests.
+VEHICLE_TRIP_EARNINGS_SQL = with_ctes(READINGS_CTE, body="""
+SELECT event_date, vehicle_id, count(DISTINCT trip_id) AS trips,
+       round(sum(CAST(fare AS DECIMAL(24, 6))), 2) AS earnings
+FROM lake WHERE fare IS NOT NULL AND vehicle_id IS NOT NULL
+GROUP BY event_date, vehicle_id""")
+
+DOMINANT_ZONE_SQL = with_ctes(READINGS_CTE, body="""
+SELECT event_date, vehicle_id, arg_min(zone, (-n, zone)) AS main_zone, max(n) AS zone_readings,
+       sum(n) AS readings
+FROM (SELECT event_date, vehicle_id, zone, count(*) AS n FROM lake WHERE vehicle_id IS NOT NULL GROUP BY ALL)
+GROUP BY event_date, vehicle_id""")
+
+DAILY_RECONCILIATION_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT report_date, vehicle_id, main_zone, trips, earnings, distance_covered, fuel_cost, maintenance_cost,
+       total_cost, profit, profit_margin, service_flag, is_unprofitable
+FROM reconciled""")
+
+COST_REVENUE_JOIN_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="SELECT * FROM joined")
+
+LOSS_MAKERS_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT report_date, vehicle_id, main_zone, trips, earnings, total_cost, profit, service_flag
+FROM reconciled WHERE is_unprofitable""")
+
+VEHICLE_PERIOD_PROFIT_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT vehicle_id, count(*) AS days, count(*) FILTER (WHERE is_unprofitable) AS loss_days,
+       sum(trips) AS trips, sum(earnings) AS earnings, sum(total_cost) AS total_cost, sum(profit) AS profit,
+       count(*) FILTER (WHERE service_flag) AS service_days
+FROM reconciled GROUP BY vehicle_id""")
+
+DAILY_ROLLUP_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT row_number() OVER (ORDER BY report_date DESC) AS pos, report_date, count(*) AS vehicles,
+       sum(profit) AS fleet_profit, count(*) FILTER (WHERE is_unprofitable) AS unprofitable
+FROM reconciled GROUP BY report_date""")
+
+DAY_SUMMARY_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body=f"""
+SELECT DATE '{DEFAULT_DAY}' AS report_date, count(*) AS vehicles,
+       count(*) FILTER (WHERE is_unprofitable) AS unprofitable,
+       coalesce(sum(earnings), 0) AS fleet_earnings, coalesce(sum(total_cost), 0) AS fleet_cost,
+       coalesce(sum(profit), 0) AS fleet_profit
+FROM reconciled WHERE report_date = DATE '{DEFAULT_DAY}'""")
+
+DAY_PROFITABILITY_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body=f"""
+SELECT row_number() OVER (ORDER BY profit, vehicle_id) AS pos, vehicle_id, trips, earnings, distance_covered,
+       fuel_cost, maintenance_cost, total_cost, profit, profit_margin, service_flag, is_unprofitable
+FROM reconciled WHERE report_date = DATE '{DEFAULT_DAY}'""")
+
+UNPROFITABLE_ALERTS_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT r.vehicle_id, 'UNPROFITABLE' AS alert_type, 'CRITICAL' AS severity, r.main_zone AS zone,
+       'Lost ' || CAST(round(abs(r.profit), 0) AS BIGINT) || ' LKR on ' || strftime(r.report_date, '%Y-%m-%d')
+         || ' (' || r.trips || ' trips)' AS message,
+       CAST(r.report_date AS TIMESTAMPTZ) AS sim_time
+FROM reconciled r
+WHERE r.is_unprofitable AND NOT EXISTS (
+  SELECT 1 FROM alert_log a
+  WHERE a.alert_type = 'UNPROFITABLE' AND a.vehicle_id = r.vehicle_id AND a.sim_time = CAST(r.report_date AS TIMESTAMPTZ)
+)""")

@@ -14,6 +14,7 @@ from ..schemas import READING_COLUMNS
 from ..session import scratch_path
 from ..sources.lake import append_to_lake, read_lake_day
 from . import inputs
+from .sql_parts import READINGS_CTE, with_ctes
 
 DEFAULT_DAY = "2025-09-03"
 
@@ -92,3 +93,34 @@ def lake_day_scan(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) ->
 def telemetry_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after ingesting the whole message stream: one row per reading."""
     return lake_rows(inputs.tagged(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the telemetry jobs, used by the tests.
+DECODE_TELEMETRY_SQL = with_ctes(READINGS_CTE, body="""
+SELECT topic_partition, log_offset, trip_id, driver_id, vehicle_id, lat, lon, speed, status, fare, "timestamp"
+FROM decoded""")
+
+PARSE_EVENT_TIME_SQL = with_ctes(READINGS_CTE, body="""
+SELECT topic_partition, log_offset, trip_id, driver_id, vehicle_id, lat, lon, speed, status, fare, event_time
+FROM readings""")
+
+ZONE_TAG_SQL = with_ctes(READINGS_CTE, body="SELECT topic_partition, log_offset, lat, lon, zone FROM tagged")
+
+TELEMETRY_QUARANTINE_SQL = with_ctes(READINGS_CTE, body="""
+SELECT topic_partition, log_offset, vehicle_id, status, event_time,
+       CASE WHEN vehicle_id IS NULL THEN 'null_vehicle' ELSE 'bad_status' END AS reason
+FROM readings
+WHERE vehicle_id IS NULL OR status IS NULL OR status NOT IN ('idle', 'enroute', 'on_trip')""")
+
+TELEMETRY_RESENDS_SQL = with_ctes(READINGS_CTE, body="""
+SELECT m.payload, arg_min_null(m.msg_key, (m.broker_time, m.topic_partition, m.log_offset)) AS msg_key,
+       count(*) AS copies, min(m.broker_time) AS first_seen, max(m.broker_time) AS last_seen,
+       bool_or(d.fare IS NOT NULL) AS has_fare
+FROM msgs m JOIN decoded d USING (topic_partition, log_offset)
+WHERE m.payload IS NOT NULL AND m.payload <> ''
+GROUP BY m.payload
+HAVING count(*) >= 2""")
+
+LAKE_ROWS_SQL = with_ctes(READINGS_CTE, body="SELECT * FROM lake")
+
+LAKE_DAY_SQL = with_ctes(READINGS_CTE, body=f"SELECT * FROM lake WHERE event_date = DATE '{DEFAULT_DAY}'")
