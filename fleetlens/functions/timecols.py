@@ -23,18 +23,17 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 def parse_local_iso_utc(text: Column) -> Column:
     """Parse `YYYY-MM-DDTHH:MM:SS[.f{1,6}]` as a UTC instant; null when invalid.
 
-    Calendar-invalid values (Sep 31, hour 24, minute 61, second 60) give null.
+    One regular expression validates the layout; the parts are then cut at
+    their fixed positions.  Calendar-invalid values (Sep 31, hour 24,
+    minute 61, second 60) give null.
     """
     ok = text.rlike(ISO_LOCAL_PATTERN)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_LOCAL_PATTERN, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    seconds = part(6).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
-    )
+    seconds = F.substring(text, 18, 9).cast("decimal(8,6)")
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC"))
     return F.when(ok & (seconds < 60), ts)
 
 

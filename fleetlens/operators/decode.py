@@ -2,8 +2,8 @@
 
 A message is identified by (topic_partition, log_offset); exact copies of a
 row are one message, while a payload sent again under a new offset is a
-separate message.  The JSON payload is parsed into Spark's VARIANT type so
-that every field can be type-checked: a field of the wrong JSON type gives
+separate message.  Payloads are parsed with from_json against a fixed
+schema; every field is type-checked, so a field of the wrong JSON type gives
 null instead of being coerced.
 """
 
@@ -19,7 +19,13 @@ from ..schemas import NUMBER_FIELDS
 FIELD_ORDER = ("trip_id", "driver_id", "vehicle_id", "lat", "lon", "speed", "status", "fare", "timestamp")
 
 MESSAGE_KEY = ("topic_partition", "log_offset")
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+
+# Payload schema for from_json: numbers as double (a JSON string, boolean or
+# object in a number field reads as null), text fields as VARIANT so that
+# their JSON type can be checked (from_json would turn a number into text).
+PAYLOAD_SCHEMA = ", ".join(
+    f"`{f}` {'double' if f in NUMBER_FIELDS else 'variant'}" for f in FIELD_ORDER
+)
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
@@ -27,42 +33,39 @@ def distinct_messages(msgs: DataFrame) -> DataFrame:
     return msgs.dropDuplicates(list(MESSAGE_KEY))
 
 
-def _field(v: Column, name: str, numeric: bool) -> Column:
-    item = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(item)
-    if numeric:
-        return F.when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(v, f"$.{name}", "double"))
-    return F.when(kind == F.lit("STRING"), F.try_variant_get(v, f"$.{name}", "string"))
-
-
-def parse_object(payload: Column) -> Column:
-    """The payload as VARIANT when it is one valid JSON object, else null.
-
-    A valid JSON text whose first non-blank character is `{` is an object.
-    """
-    return F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload))
+def parse_payload(payload: Column) -> Column:
+    """The payload as a struct of the nine fields; null unless it is one JSON object."""
+    return F.from_json(payload, PAYLOAD_SCHEMA)
 
 
-def variant_fields(obj: Column) -> list[Column]:
-    """The nine reading fields of a parsed payload object, each null unless well typed."""
-    return [_field(obj, f, f in NUMBER_FIELDS).alias(f) for f in FIELD_ORDER]
+def typed_fields(parsed: Column) -> list[Column]:
+    """The nine reading fields of a parsed payload, each null unless well typed."""
+    out = []
+    for f in FIELD_ORDER:
+        value = parsed[f]
+        if f in NUMBER_FIELDS:
+            out.append(value.alias(f))
+        else:
+            is_text = F.schema_of_variant(value) == F.lit("STRING")
+            out.append(F.when(is_text, value.cast("string")).alias(f))
+    return out
 
 
 def payload_fields(payload: Column) -> list[Column]:
     """The nine reading fields of a JSON payload text."""
-    return variant_fields(parse_object(payload))
+    return typed_fields(parse_payload(payload))
 
 
 def decode_messages(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message row (no de-duplication): key columns, `keep`, nine fields.
 
-    The payload is parsed once into a VARIANT column; the fields are then
-    read from it by one generator over a one-element array.  As plain
-    projections the optimizer would copy the parse into every later use of
-    a field (the time parser alone uses the timestamp seven times).
+    The payload is parsed once per row; the fields are read from the parsed
+    struct by one generator over a one-element array.  As plain projections
+    the optimizer would copy the parse into every later use of a field (the
+    time parser alone uses the timestamp seven times).
     """
-    parsed = msgs.select(*MESSAGE_KEY, *keep, parse_object(F.col("payload")).alias("_v"))
-    fields = F.inline(F.array(F.struct(*variant_fields(F.col("_v")))))
+    parsed = msgs.select(*MESSAGE_KEY, *keep, parse_payload(F.col("payload")).alias("_p"))
+    fields = F.inline(F.array(F.struct(*typed_fields(F.col("_p")))))
     return parsed.select(*MESSAGE_KEY, *keep, fields)
 
 

@@ -15,11 +15,12 @@ from ..tables import (
     VEHICLE_STATE,
     ZONE_BOXES,
     read_table,
+    spread_small_input,
 )
 
 
 def msgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TELEMETRY_MSGS)
+    return spread_small_input(spark, read_table(spark, data_dir, TELEMETRY_MSGS))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ from ..functions.text import EXPENSE_FILE_NAME, expense_file_date, strip_trailin
 
 
 def expense_file_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
-    """Lines of landed expense_*.csv files: file_name, line_no, line.
+    """Lines of landed expense_*.csv files: file_name, line_no, line, landed_at.
 
-    Read as text so the header can be validated and bound by name; line
-    numbers come from each file's own line order (0 is the header).
+    Read as whole text files so the header can be validated and bound by
+    name; line numbers follow each file's own line order (0 is the header)
+    and landed_at is the file's modification time.  Partial copies named
+    *.csv.tmp do not match the file pattern and are never read.
     """
     reader = spark.readStream if stream else spark.read
     raw = (
@@ -27,14 +29,16 @@ def expense_file_lines(spark: SparkSession, path: str, stream: bool = True) -> D
         .option("wholetext", "true")
         .load(path)
     )
-    lines = F.split(F.col("value"), "\n", -1)
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
     exploded = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(lines).alias("line_no", "line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"),
     )
-    trailing_empty = (F.col("line") == "") & (F.col("line_no") > 0)
-    return exploded.where(~trailing_empty).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), strip_trailing_cr(F.col("line")).alias("line")
+    return exploded.select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"),
+        strip_trailing_cr(F.col("line")).alias("line"), "landed_at",
     )
 
 

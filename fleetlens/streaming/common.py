@@ -1,0 +1,63 @@
+"""Pieces shared by the streaming jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.decode import decode_messages, parse_event_time
+from ..operators.zones import zone_tag
+
+# How long an exact copy of a message may trail the original in arrival time.
+COPY_WINDOW = "1 minute"
+
+
+def tagged_stream(messages: DataFrame, zones: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Zone-tagged readings of a message stream.
+
+    With `dedupe`, a message delivered twice under the same (topic_partition,
+    log_offset) is kept once.  Copies share their broker time, so the
+    de-duplication runs within a short arrival-time watermark and its state
+    stays bounded.  Jobs with their own event-time watermark pass
+    dedupe=False: Spark combines all watermarks of a query, and the broker
+    already delivers each offset once.
+    """
+    decoded = decode_messages(messages, keep=("msg_key", "broker_time"))
+    readings = parse_event_time(decoded)
+    if dedupe:
+        readings = readings.withWatermark("broker_time", COPY_WINDOW).dropDuplicatesWithinWatermark(
+            ["topic_partition", "log_offset"]
+        )
+    return zone_tag(readings, zones)
+
+
+def write_versioned(df: DataFrame, root: str, version: int) -> None:
+    """Write one version of a small keyed table under root/version=<n>.
+
+    Re-running the same micro-batch rewrites the same version, which makes
+    the write idempotent across restarts.
+    """
+    (
+        df.withColumn("version", F.lit(version).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version")
+        .parquet(root)
+    )
+
+
+def read_version_before(spark: SparkSession, root: str, version: int, seed: DataFrame) -> DataFrame:
+    """The newest version of a table written before `version`, else the seed table."""
+    try:
+        stored = spark.read.parquet(root)
+    except Exception:
+        return seed
+    newest = stored.where(F.col("version") < version).agg(F.max("version")).first()[0]
+    if newest is None:
+        return seed
+    return stored.where(F.col("version") == newest).drop("version").select(*seed.columns)
+
+
+def read_latest(spark: SparkSession, root: str, seed: DataFrame) -> DataFrame:
+    """The newest version of a versioned table, else the seed table."""
+    return read_version_before(spark, root, 1 << 62, seed)
