@@ -45,8 +45,13 @@ def zone_cells(zones: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) ->
     )
 
 
-def _small_enough(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
+def cell_bound(zones: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
+    """Upper bound of the grid index size: the sum of the cells each box touches."""
+    def span(lo: str, hi: str) -> Column:
+        return _cell(F.col(hi), cell_degrees) - _cell(F.col(lo), cell_degrees) + 1
+
+    total = zones.agg(F.sum(span("lat_min", "lat_max") * span("lon_min", "lon_max"))).first()[0]
+    return int(total or 0)
 
 
 def _containing(lat: Column, lon: Column):
@@ -65,7 +70,7 @@ def zone_tag(
 ) -> DataFrame:
     """Add `out`: the first box (by priority) containing (lat, lon), else `fallback`."""
     cells = zone_cells(zones, cell_degrees)
-    if _small_enough(cells, MAX_BROADCAST_CELLS):
+    if cell_bound(zones, cell_degrees) <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     la, lo = F.col(lat), F.col(lon)
     keyed = df.withColumn("cell_y", _cell(la, cell_degrees)).withColumn("cell_x", _cell(lo, cell_degrees))

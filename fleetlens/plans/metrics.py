@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timecols import utc_literal
 from ..operators import metrics as mt
 from ..operators.upsert import keyed_upsert
+from ..session import materialize
 from . import inputs
 from .sql_parts import READINGS_CTE, ZONE_METRICS_CTE, with_ctes
 
@@ -23,7 +24,8 @@ def zone_approx_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_zone_windows(spark: SparkSession, data_dir: str, horizon_hours: int = 2) -> DataFrame:
-    return mt.latest_zone_windows(zone_window_metrics(spark, data_dir), horizon_hours)
+    metrics = materialize(spark, zone_window_metrics(spark, data_dir), "zone-metrics")
+    return mt.latest_zone_windows(metrics, horizon_hours)
 
 
 def latest_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_earnings_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = inputs.tagged(spark, data_dir)
+    t = inputs.tagged(spark, data_dir, reuse=True)
     return mt.zone_earnings_balance(t, mt.zone_window_metrics(t))
 
 
@@ -49,7 +51,7 @@ def zone_metrics_upsert(spark: SparkSession, data_dir: str, cutoff: str = UPSERT
     Updates are limited to the (window, zone) keys that received a reading
     arriving at or after the cutoff; other keys keep their earlier values.
     """
-    t = inputs.tagged(spark, data_dir)
+    t = inputs.tagged(spark, data_dir, reuse=True)
     cut = utc_literal(cutoff)
     target = mt.zone_window_metrics(t.where(F.col("broker_time") < cut))
     touched = mt.with_hour_window(t.where(F.col("broker_time") >= cut)).select("window_start", "zone").distinct()

@@ -27,7 +27,7 @@ def _day_lake(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     """Lake rows of the cost days, validated costs, and the cost days."""
     lines = inputs.expense_lines(spark, data_dir)
     days = expense_days(lines)
-    lake = inputs.lake(spark, data_dir).join(
+    lake = inputs.lake(spark, data_dir, reuse=True).join(
         F.broadcast(days.withColumnRenamed("report_date", "event_date")), "event_date", "left_semi"
     )
     return lake, passed_cost_rows(lines), days

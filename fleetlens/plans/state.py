@@ -26,13 +26,13 @@ def vehicle_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_every_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.state_every_event(inputs.vehicle_state(spark, data_dir), inputs.tagged(spark, data_dir)).select(
+    return st.state_every_event(inputs.vehicle_state(spark, data_dir), inputs.tagged(spark, data_dir, reuse=True)).select(
         *STATE_COLUMNS
     )
 
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vw.idle_episodes(st.state_readings(inputs.tagged(spark, data_dir)))
+    return vw.idle_episodes(st.state_readings(inputs.tagged(spark, data_dir, reuse=True)))
 
 
 def long_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,38 @@ def test_vehicle_state_stream_equals_batch_fold(spark, sf0001, landed):
     assert canon_rows(got_alerts.collect()) == canon_rows(want_alerts.collect())
     new_ids = read_current(spark, ap, alerts).select("alert_id")
     assert new_ids.distinct().count() == new_ids.count()
+
+
+def test_expense_arrivals_pick_each_file_once(spark, sf0001):
+    from fleetlens.streaming.expense_arrivals import read_arrivals, start_expense_arrivals
+
+    root = tempfile.mkdtemp(prefix="fleetlens-arrivals-")
+    landing = os.path.join(root, "landing")
+    lines = spark.read.parquet(os.path.join(sf0001, "expense_lines.parquet")).orderBy("file_name", "line_no").collect()
+    files: dict[str, list[str]] = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append(r.line)
+    names = sorted(n for n in files if n.endswith(".csv"))[:3]
+
+    def land(name: str, suffix: str = "") -> None:
+        path = os.path.join(landing, name.split("landing/", 1)[-1] + suffix)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write("\n".join(files[name]) + "\n")
+
+    land(names[0])
+    land(names[1])
+    land(names[1], ".tmp")
+    out, ckpt = os.path.join(root, "arrivals"), os.path.join(root, "ckpt")
+    _run(start_expense_arrivals(spark, landing, out, ckpt, available_now=True))
+    land(names[2])
+    _run(start_expense_arrivals(spark, landing, out, ckpt, available_now=True))
+    got = sorted(
+        (r.file_name.split("landing/", 1)[-1], r.line_no, r.line, str(r.report_date))
+        for r in read_arrivals(spark, out).collect()
+    )
+    want = sorted(
+        (n.split("landing/", 1)[-1], i, line.rstrip("\r"), n[-14:-4])
+        for n in names for i, line in enumerate(files[n]) if i >= 1
+    )
+    assert got == want
