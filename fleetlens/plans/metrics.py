@@ -82,21 +82,21 @@ SELECT row_number() OVER (ORDER BY window_start DESC, zone) AS pos, *
 FROM zone_metrics ORDER BY window_start DESC, zone LIMIT 24""")
 
 ZONE_HOUR_PROFILE_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
-SELECT zone, CAST(hour(window_start) AS INTEGER) AS hour_of_day, count(*) AS windows,
+SELECT zone, CAST(hour(timezone('UTC', window_start)) AS INTEGER) AS hour_of_day, count(*) AS windows,
        sum(earnings) AS earnings, sum(trips_completed) AS trips,
        sign(sum(earnings)) * CAST((2 * abs(CAST(sum(earnings) * 100 AS HUGEINT)) + count(*)) // (2 * count(*))
                                   AS DECIMAL(18, 0)) / 100 AS avg_earnings,
        CAST((2 * sum(idle_events) * 10000 + greatest(sum(on_trip_events + idle_events + enroute_events), 1))
             // (2 * greatest(sum(on_trip_events + idle_events + enroute_events), 1)) AS DECIMAL(18, 0)) / 10000
          AS idle_share
-FROM zone_metrics GROUP BY zone, hour(window_start)""")
+FROM zone_metrics GROUP BY zone, hour(timezone('UTC', window_start))""")
 
 ZONE_EARNINGS_BALANCE_SQL = with_ctes(READINGS_CTE, ZONE_METRICS_CTE, body="""
 SELECT f.event_date, coalesce(w.window_earnings, 0) AS window_earnings, f.fare_total, f.fare_rows,
        coalesce(w.window_earnings, 0) = f.fare_total AS balanced
-FROM (SELECT CAST(event_time AS DATE) AS event_date,
+FROM (SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,
              round(coalesce(sum(CAST(fare AS DECIMAL(24, 6))), 0), 2) AS fare_total,
              count(fare) AS fare_rows
       FROM tagged GROUP BY 1) f
-LEFT JOIN (SELECT CAST(window_start AS DATE) AS event_date, sum(earnings) AS window_earnings
+LEFT JOIN (SELECT CAST(timezone('UTC', window_start) AS DATE) AS event_date, sum(earnings) AS window_earnings
            FROM zone_metrics GROUP BY 1) w USING (event_date)""")

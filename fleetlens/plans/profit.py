@@ -171,9 +171,9 @@ UNPROFITABLE_ALERTS_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CT
 SELECT r.vehicle_id, 'UNPROFITABLE' AS alert_type, 'CRITICAL' AS severity, r.main_zone AS zone,
        'Lost ' || CAST(round(abs(r.profit), 0) AS BIGINT) || ' LKR on ' || strftime(r.report_date, '%Y-%m-%d')
          || ' (' || r.trips || ' trips)' AS message,
-       CAST(r.report_date AS TIMESTAMPTZ) AS sim_time
+       timezone('UTC', CAST(r.report_date AS TIMESTAMP)) AS sim_time
 FROM reconciled r
 WHERE r.is_unprofitable AND NOT EXISTS (
   SELECT 1 FROM alert_log a
-  WHERE a.alert_type = 'UNPROFITABLE' AND a.vehicle_id = r.vehicle_id AND a.sim_time = CAST(r.report_date AS TIMESTAMPTZ)
+  WHERE a.alert_type = 'UNPROFITABLE' AND a.vehicle_id = r.vehicle_id AND a.sim_time = timezone('UTC', CAST(r.report_date AS TIMESTAMP))
 )""")

@@ -39,7 +39,7 @@ decoded AS (
   )
 ),
 readings AS (
-  SELECT * EXCLUDE ("timestamp", t), CAST(t AS TIMESTAMPTZ) AS event_time
+  SELECT * EXCLUDE ("timestamp", t), timezone('UTC', t) AS event_time
   FROM (
     SELECT *, CASE WHEN regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                    THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S')
@@ -58,7 +58,7 @@ tagged AS (
 ),
 lake AS (
   SELECT trip_id, driver_id, vehicle_id, lat, lon, speed, status, fare, event_time, zone,
-         CAST(event_time AS DATE) AS event_date
+         CAST(timezone('UTC', event_time) AS DATE) AS event_date
   FROM tagged
 ),
 valid AS (
@@ -79,7 +79,7 @@ zone_metrics AS (
               AS DECIMAL(18, 0)) / 10000 AS idle_ratio,
          count(DISTINCT trip_id) FILTER (WHERE fare IS NOT NULL) AS trips_completed,
          round(coalesce(sum(CAST(fare AS DECIMAL(24, 6))), 0), 2) AS earnings
-  FROM (SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start FROM tagged)
+  FROM (SELECT *, make_timestamptz(epoch_us(event_time) // 3600000000 * 3600000000) AS window_start FROM tagged)
   GROUP BY window_start, zone
 )"""
 

@@ -45,9 +45,9 @@ def canon_rows(rows) -> list:
     return sorted((tuple(canon(x) for x in r) for r in rows), key=repr)
 
 
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list]:
+def duck_rows(data_dir: str, sql: str, time_zone: str = "UTC") -> tuple[list[str], list]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -57,8 +57,8 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list]:
     return cols, cur.fetchall()
 
 
-def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> None:
-    cols, expected = duck_rows(data_dir, sql)
+def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False, time_zone: str = "UTC") -> None:
+    cols, expected = duck_rows(data_dir, sql, time_zone)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = spark_df.collect()
     if ordered:
