@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timecols import utc_literal
 from ..operators import metrics as mt
 from ..operators.upsert import keyed_upsert
+from ..schemas import UNKNOWN_ZONE
 from ..session import materialize
 from . import inputs
 from .sql_parts import READINGS_CTE, ZONE_METRICS_CTE, with_ctes
@@ -36,6 +37,16 @@ def recent_zone_windows(spark: SparkSession, data_dir: str, limit: int = 24, zon
     return mt.recent_zone_windows(zone_window_metrics(spark, data_dir), limit, zone)
 
 
+def earnings_pivot(spark: SparkSession, data_dir: str, limit: int = 96) -> DataFrame:
+    """Earnings of the most recent `limit` window rows, pivoted to one column per zone.
+
+    The zone names come from the zone dimension (a fixed, small table).
+    """
+    recent = mt.recent_zone_windows(zone_window_metrics(spark, data_dir), limit=min(limit, 200))
+    names = sorted(r.zone for r in inputs.zones(spark, data_dir).select("zone").collect()) + [UNKNOWN_ZONE]
+    return mt.earnings_pivot(recent, names)
+
+
 def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.zone_hour_profile(zone_window_metrics(spark, data_dir))
 

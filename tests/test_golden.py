@@ -168,3 +168,18 @@ def test_component_health_limits(spark):
     assert system.status == "degraded" and system.components == 3 and system.stale == 1 and system.not_ok == 2
     empty = hl.system_health(hl.component_health(table.limit(0), F.lit(as_of)), F.lit(as_of)).collect()[0]
     assert empty.status == "degraded" and empty.components == 0
+
+
+def test_earnings_pivot_cells_match_recent_windows(spark, sf001):
+    from fleetlens.plans import metrics as mp
+
+    wide = mp.earnings_pivot(spark, sf001).collect()
+    recent = {(r.window_start, r.zone): r.earnings for r in mp.recent_zone_windows(spark, sf001, limit=96).collect()}
+    windows = {w for w, _ in recent}
+    assert {r.window_start for r in wide} == windows
+    for row in wide:
+        d = row.asDict()
+        for zone, value in d.items():
+            if zone == "window_start":
+                continue
+            assert value == recent.get((row.window_start, zone), Decimal("0.00")), (row.window_start, zone)
