@@ -162,3 +162,35 @@ def test_expense_arrivals_pick_each_file_once(spark, sf0001):
         for n in names for i, line in enumerate(files[n]) if i >= 1
     )
     assert got == want
+
+
+def test_vehicle_state_stream_restart_with_snapshots(spark, sf0001, landed):
+    root, landing, _ = landed
+    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
+    stored = spark.read.parquet(os.path.join(sf0001, "vehicle_state.parquet"))
+    alerts = spark.read.parquet(os.path.join(sf0001, "alert_log.parquet"))
+    part = os.path.join(root, "landing_state")
+    os.makedirs(part)
+    files = sorted(os.listdir(landing))
+    sp, ap, ckpt = (os.path.join(root, x) for x in ("state_r", "alerts_r", "state_r_ckpt"))
+
+    def run():
+        _run(start_vehicle_state(spark, _msgs(spark, part), zones, stored, alerts, sp, ap, ckpt,
+                                 available_now=True, snapshot_every=3))
+
+    for f in files[:7]:
+        os.link(os.path.join(landing, f), os.path.join(part, f))
+    run()
+    for f in files[7:]:
+        os.link(os.path.join(landing, f), os.path.join(part, f))
+    run()
+    tagged = tagged_readings(spark.read.parquet(landing), zones)
+    got = read_current(spark, sp, stored.select(*STATE_COLUMNS, "updated_at")).select(*STATE_COLUMNS)
+    want = mb.stream_vehicle_state(stored, tagged, seconds=BATCH_SECONDS).select(*STATE_COLUMNS)
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
+    cols = ["alert_type", "severity", "vehicle_id", "zone", "message", "sim_time", "resolved"]
+    got_alerts = read_current(spark, ap, alerts).select(*cols)
+    want_alerts = mb.stream_idle_alerts(
+        stored, alerts, tagged, mb.first_batch_of(tagged, BATCH_SECONDS), seconds=BATCH_SECONDS
+    ).select(*cols)
+    assert canon_rows(got_alerts.collect()) == canon_rows(want_alerts.collect())
