@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import minutes_half_up, ratio_half_up
 from ..functions.scan import exclusive_prefix_max
-from ..functions.timecols import MICROS_PER_HOUR, interval_index
+from ..functions.timecols import MICROS_PER_HOUR, interval_index, utc_date
 from ..schemas import BIG_MONEY, CURRENCY, REPORT_COLUMNS
 from .state import ARRIVAL_ORDER
 
@@ -197,3 +197,35 @@ def realtime_overview(snapshot: DataFrame, latest: DataFrame, total: DataFrame,
         total_earnings.alias("total_earnings"),
         zones.alias("zones"),
     )
+
+
+def vehicle_idle_cost(profit: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per reconciled vehicle-day: idle spells started that UTC day next to cost and profit.
+
+    Shows whether time spent idle explains a loss: idle_minutes sums the
+    spells' lengths, long_idle_episodes counts spells that reached the alert
+    threshold; a vehicle-day without spells has zeros.
+    """
+    per_day = episodes.groupBy(utc_date(F.col("idle_start")).alias("report_date"), "vehicle_id").agg(
+        F.count(F.lit(1)).alias("idle_episodes"),
+        F.sum("idle_minutes").alias("idle_minutes"),
+        F.count_if("reached").alias("long_idle_episodes"),
+    )
+    return profit.join(per_day, ["report_date", "vehicle_id"], "left").select(
+        "report_date", "vehicle_id",
+        F.coalesce(F.col("idle_episodes"), F.lit(0)).cast("long").alias("idle_episodes"),
+        F.coalesce(F.col("idle_minutes"), F.lit(0)).cast("long").alias("idle_minutes"),
+        F.coalesce(F.col("long_idle_episodes"), F.lit(0)).cast("long").alias("long_idle_episodes"),
+        "trips", "earnings", "total_cost", "profit", "is_unprofitable",
+    )
+
+
+def zone_profit_share(profit: DataFrame) -> DataFrame:
+    """Per (day, main zone): vehicles, earnings, cost, profit and loss makers of all reconciled rows."""
+    return profit.groupBy("report_date", "main_zone").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.sum("earnings").cast(BIG_MONEY).alias("earnings"),
+        F.sum("total_cost").cast(BIG_MONEY).alias("total_cost"),
+        F.sum("profit").cast(BIG_MONEY).alias("profit"),
+        F.count_if("is_unprofitable").alias("loss_makers"),
+    )

@@ -11,6 +11,7 @@ from ..functions.timecols import utc_literal
 from ..operators import alerts as al
 from ..operators import profit as pf
 from ..operators import views as vw
+from ..operators.state import state_readings
 from ..operators.expenses import expense_days, passed_cost_rows
 from ..operators.upsert import keyed_upsert
 from ..schemas import PROFIT_COLUMNS
@@ -116,6 +117,16 @@ def loss_by_main_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return vw.loss_by_main_zone(vw.loss_makers(inputs.reconciliation(spark, data_dir)))
 
 
+def vehicle_idle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle spells per reconciled vehicle-day next to its earnings, cost and profit."""
+    episodes = vw.idle_episodes(state_readings(inputs.tagged(spark, data_dir, reuse=True)))
+    return vw.vehicle_idle_cost(inputs.reconciliation(spark, data_dir), episodes)
+
+
+def zone_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vw.zone_profit_share(inputs.reconciliation(spark, data_dir))
+
+
 def unprofitable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.unprofitable_alerts(inputs.reconciliation(spark, data_dir), inputs.alert_log(spark, data_dir))
 
@@ -177,3 +188,32 @@ WHERE r.is_unprofitable AND NOT EXISTS (
   SELECT 1 FROM alert_log a
   WHERE a.alert_type = 'UNPROFITABLE' AND a.vehicle_id = r.vehicle_id AND a.sim_time = timezone('UTC', CAST(r.report_date AS TIMESTAMP))
 )""")
+
+ZONE_PROFIT_SHARE_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT report_date, main_zone, count(*) AS vehicles, sum(earnings) AS earnings, sum(total_cost) AS total_cost,
+       sum(profit) AS profit, count(*) FILTER (WHERE is_unprofitable) AS loss_makers
+FROM reconciled GROUP BY report_date, main_zone""")
+
+VEHICLE_IDLE_COST_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, """
+episodes AS (
+  SELECT vehicle_id, min(event_time) AS idle_start,
+         CAST((2 * (epoch_us(max(event_time)) - epoch_us(min(event_time))) + 60000000) // 120000000 AS BIGINT)
+           AS idle_minutes,
+         epoch_us(max(event_time)) - epoch_us(min(event_time)) >= 3600000000 AS reached
+  FROM (
+    SELECT *, rn - row_number() OVER (PARTITION BY vehicle_id, status = 'idle' ORDER BY rn) AS g
+    FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id
+                                       ORDER BY event_time, broker_time, topic_partition, log_offset) AS rn
+          FROM valid)
+  )
+  WHERE status = 'idle'
+  GROUP BY vehicle_id, g
+),
+per_day AS (
+  SELECT CAST(timezone('UTC', idle_start) AS DATE) AS report_date, vehicle_id, count(*) AS n,
+         sum(idle_minutes) AS minutes, count(*) FILTER (WHERE reached) AS long_n
+  FROM episodes GROUP BY 1, 2
+)""", body="""
+SELECT r.report_date, r.vehicle_id, coalesce(p.n, 0) AS idle_episodes, coalesce(p.minutes, 0) AS idle_minutes,
+       coalesce(p.long_n, 0) AS long_idle_episodes, r.trips, r.earnings, r.total_cost, r.profit, r.is_unprofitable
+FROM reconciled r LEFT JOIN per_day p USING (report_date, vehicle_id)""")

@@ -36,13 +36,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the cluster.
 
     On a cluster `spark.checkpoint.dir` names a shared, durable folder and is
-    used as is.  Only when it is unset (local runs, tests) is a fresh folder
-    created and registered.
+    used as is (a cluster session without it is refused).  Only a local
+    session without it (local runs, tests) gets a fresh folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared, durable folder on a cluster")
         current = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
