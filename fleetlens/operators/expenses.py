@@ -29,8 +29,16 @@ _AMOUNT_TYPES = {"fuel_cost": MONEY, "maintenance_cost": MONEY, "distance_covere
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no), trailing carriage return removed."""
-    return lines.dropDuplicates(["file_name", "line_no"]).withColumn("line", strip_trailing_cr(F.col("line")))
+    """One row per (file_name, line_no), trailing carriage return removed.
+
+    Lines are hash-partitioned by file once; the de-duplication and every
+    later per-file window or aggregate reuse that partitioning.
+    """
+    return (
+        lines.repartition("file_name")
+        .dropDuplicates(["file_name", "line_no"])
+        .withColumn("line", strip_trailing_cr(F.col("line")))
+    )
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
