@@ -183,3 +183,19 @@ def test_earnings_pivot_cells_match_recent_windows(spark, sf001):
             if zone == "window_start":
                 continue
             assert value == recent.get((row.window_start, zone), Decimal("0.00")), (row.window_start, zone)
+
+
+def test_sketch_estimates_stay_within_the_allowed_error(spark, sf001):
+    from fleetlens.plans import metrics as mp
+
+    exact = mp.zone_window_metrics(spark, sf001).select("window_start", "zone", "active_vehicles", "trips_completed")
+    est = mp.zone_approx_distincts(spark, sf001)
+    j = exact.join(est, ["window_start", "zone"], "full_outer")
+
+    def bad(e: str, x: str):
+        off = F.abs(F.col(e) - F.col(x)) > F.greatest(F.col(x) * 0.2, F.lit(1))
+        return F.coalesce(F.when(F.col(x) == 0, F.col(e) != 0).otherwise(off), F.lit(True))
+
+    r = j.agg(F.count_if(bad("active_vehicles_est", "active_vehicles")).alias("v"),
+              F.count_if(bad("trips_est", "trips_completed")).alias("t")).collect()[0]
+    assert (r.v, r.t) == (0, 0)
