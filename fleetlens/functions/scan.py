@@ -42,3 +42,33 @@ def exclusive_prefix_max(
         .withColumn(out, F.greatest("_scan_inner", "_scan_prior"))
         .drop("_scan_inner", "_scan_prior", b)
     )
+
+
+def ordered_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    out: str = "pos",
+    group: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `out`, the 1-based position of each row in `order` (within `group`), in parallel.
+
+    The rows are range-partitioned on the sort key; each range numbers its
+    own rows, and a prefix sum over the ranges' row counts (one row per
+    range) turns local numbers into global ones.  With `group`, positions
+    restart at 1 in each group; the groups must lead the sort order.  No
+    task ever holds more than one range, whatever the size of the listing.
+    """
+    n = partitions or max(2, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("_rng", F.spark_partition_id())
+    local = ranged.withColumn("_loc", F.row_number().over(Window.partitionBy("_rng").orderBy(*order)))
+    sizes = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_n")
+    numbered = local.join(F.broadcast(offsets), "_rng").withColumn("_glob", F.col("_off") + F.col("_loc"))
+    if group:
+        starts = numbered.groupBy(*group).agg(F.min("_glob").alias("_start"))
+        numbered = numbered.join(starts, list(group)).withColumn("_glob", F.col("_glob") - F.col("_start") + 1)
+        numbered = numbered.drop("_start")
+    return numbered.withColumn(out, F.col("_glob").cast("long")).drop("_rng", "_loc", "_off", "_glob")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import minutes_half_up, ratio_half_up
-from ..functions.scan import exclusive_prefix_max
+from ..functions.scan import exclusive_prefix_max, ordered_positions
 from ..functions.timecols import MICROS_PER_HOUR, interval_index, utc_date
 from ..schemas import BIG_MONEY, CURRENCY, REPORT_COLUMNS
 from .state import ARRIVAL_ORDER
@@ -20,14 +20,14 @@ def _worst_first() -> tuple[F.Column, F.Column]:
 def vehicle_list(state: DataFrame, status: str | None = None) -> DataFrame:
     """Stored state ordered by vehicle, with minutes idle and 1-based pos.
 
-    The listing is one ordered result over the fleet (one row per vehicle),
-    numbered by a window over the whole listing.
+    Positions come from a range-partitioned numbering, so the listing is
+    never gathered into one task.
     """
     rows = state if status is None else state.where(F.col("status") == F.lit(status))
     idle_minutes = F.when(F.col("idle_since").isNotNull(), minutes_half_up(F.col("last_event_ts"), F.col("idle_since")))
-    pos = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("vehicle_id")).cast("long")
-    return rows.select(
-        pos.alias("pos"), "vehicle_id", "driver_id", "zone", "status", "lat", "lon", "idle_since",
+    numbered = ordered_positions(rows, [F.col("vehicle_id").asc()])
+    return numbered.select(
+        "pos", "vehicle_id", "driver_id", "zone", "status", "lat", "lon", "idle_since",
         "last_event_ts", idle_minutes.alias("idle_minutes"),
     )
 
@@ -56,14 +56,15 @@ def _day(profit: DataFrame, day: str) -> DataFrame:
     return profit.where(F.col("report_date") == F.lit(day).cast("date"))
 
 
-def _worst_first_pos() -> F.Column:
-    return F.row_number().over(Window.partitionBy("report_date").orderBy(*_worst_first())).cast("long")
+def _worst_first_pos(df: DataFrame) -> DataFrame:
+    """Add pos: 1-based position within the day, worst profit first (ties by vehicle)."""
+    return ordered_positions(df, [F.col("report_date").asc(), *_worst_first()], group=["report_date"])
 
 
 def day_profitability(profit: DataFrame, day: str) -> DataFrame:
     """One day's vehicles, worst profit first, with 1-based pos."""
-    return _day(profit, day).select(
-        _worst_first_pos().alias("pos"), "vehicle_id", "trips", "earnings", "distance_covered", "fuel_cost",
+    return _worst_first_pos(_day(profit, day)).select(
+        "pos", "vehicle_id", "trips", "earnings", "distance_covered", "fuel_cost",
         "maintenance_cost", "total_cost", "profit", "profit_margin", "service_flag", "is_unprofitable",
     )
 
@@ -71,10 +72,10 @@ def day_profitability(profit: DataFrame, day: str) -> DataFrame:
 def unprofitable_vehicles(profit: DataFrame, day: str) -> DataFrame:
     """One day's loss makers, worst first, with their count on every row."""
     losers = _day(profit, day).where("is_unprofitable")
-    return losers.select(
-        _worst_first_pos().alias("pos"), "vehicle_id", "trips", "earnings", "total_cost", "profit",
-        "profit_margin", "service_flag",
-        F.count(F.lit(1)).over(Window.partitionBy("report_date")).alias("losers"),
+    count = losers.select(F.count(F.lit(1))).scalar()
+    return _worst_first_pos(losers).select(
+        "pos", "vehicle_id", "trips", "earnings", "total_cost", "profit",
+        "profit_margin", "service_flag", count.alias("losers"),
     )
 
 
@@ -115,7 +116,7 @@ def daily_rollup(profit: DataFrame) -> DataFrame:
 
 def report_rows(profit: DataFrame) -> DataFrame:
     """Report rows of every day: report_date, pos within the day, the 11 report columns."""
-    return profit.select("report_date", _worst_first_pos().alias("pos"), *REPORT_COLUMNS)
+    return _worst_first_pos(profit).select("report_date", "pos", *REPORT_COLUMNS)
 
 
 def vehicle_period_profit(profit: DataFrame) -> DataFrame:

@@ -199,3 +199,23 @@ def test_sketch_estimates_stay_within_the_allowed_error(spark, sf001):
     r = j.agg(F.count_if(bad("active_vehicles_est", "active_vehicles")).alias("v"),
               F.count_if(bad("trips_est", "trips_completed")).alias("t")).collect()[0]
     assert (r.v, r.t) == (0, 0)
+
+
+def test_parallel_positions_equal_row_number(spark, sf001):
+    from pyspark.sql import Window
+
+    from fleetlens.functions.scan import ordered_positions
+    from fleetlens.operators import views as vw
+    from fleetlens.plans import inputs
+
+    profit = inputs.reconciliation(spark, sf001)
+    got = vw.report_rows(profit).select("report_date", "vehicle_id", "pos")
+    w = Window.partitionBy("report_date").orderBy(F.col("profit"), F.col("vehicle_id"))
+    want = profit.select("report_date", "vehicle_id", F.row_number().over(w).cast("long").alias("pos"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    flat = ordered_positions(profit, [F.col("profit").desc(), F.col("vehicle_id").asc()], partitions=5)
+    ranked = [r.pos for r in flat.orderBy(F.col("profit").desc(), F.col("vehicle_id").asc()).collect()]
+    assert ranked == list(range(1, len(ranked) + 1))
+    losers = vw.unprofitable_vehicles(profit, "2025-09-03").collect()
+    assert sorted(r.pos for r in losers) == list(range(1, len(losers) + 1))
+    assert all(r.losers == len(losers) for r in losers)
