@@ -217,3 +217,7 @@ per_day AS (
 SELECT r.report_date, r.vehicle_id, coalesce(p.n, 0) AS idle_episodes, coalesce(p.minutes, 0) AS idle_minutes,
        coalesce(p.long_n, 0) AS long_idle_episodes, r.trips, r.earnings, r.total_cost, r.profit, r.is_unprofitable
 FROM reconciled r LEFT JOIN per_day p USING (report_date, vehicle_id)""")
+
+LOSS_BY_MAIN_ZONE_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT report_date, main_zone, count(*) AS vehicles, sum(profit) AS loss, min(profit) AS worst
+FROM reconciled WHERE is_unprofitable GROUP BY report_date, main_zone""")
