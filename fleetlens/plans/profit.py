@@ -221,3 +221,19 @@ FROM reconciled r LEFT JOIN per_day p USING (report_date, vehicle_id)""")
 LOSS_BY_MAIN_ZONE_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
 SELECT report_date, main_zone, count(*) AS vehicles, sum(profit) AS loss, min(profit) AS worst
 FROM reconciled WHERE is_unprofitable GROUP BY report_date, main_zone""")
+
+UNPROFITABLE_VEHICLES_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body=f"""
+SELECT row_number() OVER (ORDER BY profit, vehicle_id) AS pos, vehicle_id, trips, earnings, total_cost, profit,
+       profit_margin, service_flag, count(*) OVER () AS losers
+FROM reconciled WHERE report_date = DATE '{DEFAULT_DAY}' AND is_unprofitable""")
+
+RECONCILIATION_CHECK_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body=f"""
+SELECT DATE '{DEFAULT_DAY}' AS report_date, count(*) AS "rows", coalesce(sum(profit), 0) AS fleet_profit,
+       count(*) FILTER (WHERE is_unprofitable) AS unprofitable, count(*) > 0 AS passed
+FROM reconciled WHERE report_date = DATE '{DEFAULT_DAY}'""")
+
+REPORT_EXPORT_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT report_date, row_number() OVER (PARTITION BY report_date ORDER BY profit, vehicle_id) AS pos, vehicle_id,
+       trips, earnings, distance_covered, fuel_cost, maintenance_cost, total_cost, profit, profit_margin,
+       service_flag, is_unprofitable
+FROM reconciled""")
