@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def exclusive_prefix_max(
     df: DataFrame,
@@ -60,7 +62,9 @@ def ordered_positions(
     task ever holds more than one range, whatever the size of the listing.
     """
     n = partitions or max(2, df.sparkSession.sparkContext.defaultParallelism)
+    # Written once: numbering and counting must see the same ranges, and range bounds are sampled anew on each use.
     ranged = df.repartitionByRange(n, *order).withColumn("_rng", F.spark_partition_id())
+    ranged = materialize(df.sparkSession, ranged, "ranges")
     local = ranged.withColumn("_loc", F.row_number().over(Window.partitionBy("_rng").orderBy(*order)))
     sizes = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -23,8 +23,8 @@ MESSAGE_KEY = ("topic_partition", "log_offset")
 # Payload schema for from_json: numbers as double (a JSON string, boolean or
 # object in a number field reads as null), text fields as VARIANT so that
 # their JSON type can be checked (from_json would turn a number into text).
-PAYLOAD_SCHEMA = ", ".join(
-    f"`{f}` {'double' if f in NUMBER_FIELDS else 'variant'}" for f in FIELD_ORDER
+PAYLOAD_FIELDS = ", ".join(
+    f"`{f}`: {'double' if f in NUMBER_FIELDS else 'variant'}" for f in FIELD_ORDER
 )
 
 
@@ -34,8 +34,13 @@ def distinct_messages(msgs: DataFrame) -> DataFrame:
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a struct of the nine fields; null unless it is one JSON object."""
-    return F.from_json(payload, PAYLOAD_SCHEMA)
+    """The payload as a struct of the nine fields; null unless it is one JSON object.
+
+    Read as the only element of an array, so that text after the object makes
+    the payload malformed instead of being ignored.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{PAYLOAD_FIELDS}>>")
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -44,7 +49,8 @@ def typed_fields(parsed: Column) -> list[Column]:
     for f in FIELD_ORDER:
         value = parsed[f]
         if f in NUMBER_FIELDS:
-            out.append(value.alias(f))
+            # The reader turns the texts "NaN" and "Infinity" into numbers.
+            out.append(F.when(F.abs(value) < float("inf"), value).alias(f))
         else:
             is_text = F.schema_of_variant(value) == F.lit("STRING")
             out.append(F.when(is_text, value.cast("string")).alias(f))

@@ -42,7 +42,7 @@ def earnings_pivot(spark: SparkSession, data_dir: str, limit: int = 96) -> DataF
 
     The zone names come from the zone dimension (a fixed, small table).
     """
-    recent = mt.recent_zone_windows(zone_window_metrics(spark, data_dir), limit=min(limit, 200))
+    recent = mt.recent_zone_windows(zone_window_metrics(spark, data_dir), limit=limit)
     names = sorted(r.zone for r in inputs.zones(spark, data_dir).select("zone").collect()) + [UNKNOWN_ZONE]
     return mt.earnings_pivot(recent, names)
 

@@ -7,24 +7,19 @@ from pyspark.sql import DataFrame
 from ..operators.decode import decode_messages, parse_event_time
 from ..operators.zones import zone_tag
 
-# How long an exact copy of a message may trail the original in arrival time.
-COPY_WINDOW = "1 minute"
-
-
 def tagged_stream(messages: DataFrame, zones: DataFrame, dedupe: bool = True) -> DataFrame:
     """Zone-tagged readings of a message stream.
 
     With `dedupe`, a message delivered twice under the same (topic_partition,
-    log_offset) is kept once.  Copies share their broker time, so the
-    de-duplication runs within a short arrival-time watermark and its state
-    stays bounded.  Jobs with their own event-time watermark pass
+    log_offset) is kept once, however late it arrives: a watermark would also
+    drop the first delivery of a broker partition that lags behind.  The
+    state holds one key per message; sources that deliver each offset once,
+    such as Kafka, can do without.  Jobs with their own event-time watermark pass
     dedupe=False: Spark combines all watermarks of a query, and the broker
     already delivers each offset once.
     """
     decoded = decode_messages(messages, keep=("msg_key", "broker_time"))
     readings = parse_event_time(decoded)
     if dedupe:
-        readings = readings.withWatermark("broker_time", COPY_WINDOW).dropDuplicatesWithinWatermark(
-            ["topic_partition", "log_offset"]
-        )
+        readings = readings.dropDuplicates(["topic_partition", "log_offset"])
     return zone_tag(readings, zones)

@@ -21,18 +21,3 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread an input stored in fewer files than there are cores over all cores.
-
-    A table of a few large files (or one row group) would otherwise be
-    scanned, and the CPU-heavy decoding after the scan run, by a few tasks.
-    With `keys` the rows are hash-partitioned on them, so a later grouping
-    on the same keys needs no second shuffle.  Inputs of many files, the
-    normal case at scale, are left as they are so that no shuffle is added.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
