@@ -156,7 +156,7 @@ def _lookup(index: DataFrame, items: list[tuple[str, str | None]]) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in ("segment", "starts", "lengths", "words", "ends", "places")}
-                starts, lengths, ends, places = (row[c].values.to_numpy() for c in ("starts", "lengths", "ends", "places"))
+                starts, lengths, ends, places = (row[c].values.to_numpy().astype(np.int64) for c in ("starts", "lengths", "ends", "places"))
                 found = list(_search(windows, words, row["words"].values, ends, places, int(starts[-1] + lengths[-1])))
                 window, start, misses = (np.concatenate(x) for x in zip(*found))
                 doc = np.searchsorted(starts, start, "right") - 1
