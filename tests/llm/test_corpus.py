@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.fuzzy_lines import remove_repeated_lines
+from fleetlens.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
 from fleetlens.llm.leakage import find_leaks
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.similar import similar_documents
@@ -57,6 +57,22 @@ def test_repeated_and_edited_lines_stay_once(spark):
     assert 4 in kept and 5 in kept
 
 
+def test_lines_with_replaced_words_are_found_at_any_length(spark):
+    rng = random.Random(5)
+    lines, copies = [], []
+    for n, edits in ((10, 1), (10, 2), (20, 1), (20, 2), (20, 4), (50, 1), (50, 5), (50, 10), (120, 24)):
+        for _ in range(30):
+            line = _words(rng, n)
+            edited = list(line)
+            for at in rng.sample(range(n), edits):
+                edited[at] = "edited"
+            lines.append(" ".join(line))
+            copies.append(" ".join(edited))
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies))], "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in repeated_lines(docs).collect()}
+    assert found == {2: list(range(len(copies)))}
+
+
 def test_leaks_exact_near_and_short(spark):
     rng = random.Random(3)
     item, filler = _words(rng, 14), _words(rng, 50)
