@@ -53,10 +53,16 @@ def test_repeated_and_edited_lines_stay_once(spark):
     rows = [(1, " ".join(line) + "\nshort"), (2, " ".join(other) + "\n" + " ".join(line).upper() + "\nshort"), (3, " ".join(edited)), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert kept[1] == rows[0][1] and kept[2] == " ".join(other) + "\nshort"
+    assert kept[1] == rows[0][1] and kept[2] == " ".join(other)
     assert 4 in kept and 5 in kept
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    rows = [(1, "Home\n\n版权所有不得转载\n-----"), (2, "home!\n\n版权所有不得转载\n-----\nnew"), (3, "Home")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "\nnew"}
+
+
 def test_lines_with_replaced_words_are_found_at_any_length(spark):
     rng = random.Random(5)
     lines, copies = [], []
