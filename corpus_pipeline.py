@@ -1,9 +1,8 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes the documents that the one before it kept, as
-(spark, docs, data_dir), and returns what it keeps.  All stages but the last
-return the columns of `docs`; the last one says how many words the mix takes
-from each document.  `run` writes every stage's result before the next reads
+(spark, docs, data_dir), and returns what it keeps with the columns of `docs`.
+The last one adds how many copies of each document the mix takes.  `run` writes every stage's result before the next reads
 it, so a lost executor costs the work of one stage at most.
 """
 
@@ -17,6 +16,7 @@ from fleetlens.llm.languages import UNKNOWN, fit_languages, identify_languages
 from fleetlens.llm.leakage import find_leaks
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.similar import similar_documents
+from fleetlens.llm.text import text_or_empty, word_count
 from fleetlens.session import materialize
 from fleetlens.tables import read_table
 
@@ -56,8 +56,16 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document."""
-    return mix_sources(docs)
+    """The documents that the mix takes, with the number of `copies` of each."""
+    mixed = mix_sources(docs).where("copies > 0")
+    # Rows that agree in these columns are taken equally often.
+    taken = mixed.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies").distinct()
+    same = (
+        docs["doc_id"].eqNullSafe(F.col("_id"))
+        & docs["source"].eqNullSafe(F.col("_source"))
+        & (word_count(text_or_empty(docs["text"])) == F.col("_size"))
+    )
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], "copies")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from corpus_pipeline import mixed_sources
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
 from fleetlens.llm.leakage import find_leaks
@@ -108,3 +109,12 @@ def test_mix_meets_targets_and_repeats(spark):
         target[source] = goal
     assert all(abs(taken[s] - target[s]) <= 30 for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(r[2] for r in first)) < 1e-6
+
+
+def test_mixed_corpus_has_the_texts_it_takes(spark):
+    rows = [(k, f"text {k} " + "w " * (k % 30), ("a", "b", None)[k % 3]) for k in range(300)] + [(None, "no id", "a"), (900, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.copies}
+    got = mixed_sources(spark, docs, "").collect()
+    assert {r.doc_id: r.copies for r in got} == copies and len(got) == len(copies) < len(rows)
+    assert {(r.doc_id, r.text, r.source) for r in got} <= set(rows)
