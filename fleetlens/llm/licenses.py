@@ -1,7 +1,9 @@
 """License detection with an ordered set of signatures.
 
-Each signature is a regular expression with a label, a keyword that a text
-must contain before the expression is tried, and a priority.  Overlapping
+Signatures cover identifiers, links, names, short names and the characteristic
+sentences of license texts.  Each is a regular expression with a label, a
+keyword that is part of every match, so that other texts can skip it, and a
+priority.  Overlapping
 detections are resolved by priority and containment: a detection inside
 another one of equal or higher priority is dropped, so "GNU Lesser General
 Public License" does not also report the GPL.
@@ -17,24 +19,25 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, term_count, text_or_empty
 from fleetlens.tables import read_table
 
+# In names, a blank stands for any separators and ~ for separators or none.
 # label, keyword, name as it stands in prose, SPDX identifier, path of its canonical page
 LICENSES = (
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", "AGPL-[0-9.]+", r"gnu\.org/licenses/agpl"),
-    ("lgpl", "gpl", r"(?:gnu )?l(?:esser )?gpl", "LGPL-[0-9.]+", r"gnu\.org/licenses/lgpl"),
+    ("lgpl", "gpl", r"(?:gnu )?l(?:esser )?gpl(?:~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*)?", "LGPL-[0-9.]+", r"gnu\.org/licenses/lgpl"),
     ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", "LGPL-[0-9.]+", r"gnu\.org/copyleft/lesser"),
-    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e", "GPL-[0-9.]+", r"gnu\.org/copyleft/gpl"),
-    ("gpl", "gpl", r"(?:gnu )?gpl", "GPL-[0-9.]+", r"gnu\.org/licenses/gpl"),
+    ("gpl", "general", r"(?:gnu )?general public licen[cs]e", "GPL-[0-9.]+", r"gnu\.org/copyleft/gpl"),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?:~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*)?", "GPL-[0-9.]+", r"gnu\.org/licenses/gpl"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e", "GFDL-[0-9.]+", r"gnu\.org/licenses/fdl"),
     ("apache", "apache", r"apache (?:software )?licen[cs]e", "Apache-[0-9.]+", r"apache\.org/licenses"),
     ("mit", "mit", r"mit licen[cs]e", "MIT", r"opensource\.org/licenses/mit"),
-    ("bsd", "bsd", r"(?:[234][- ]clause )?bsd(?: [234][- ]clause)? licen[cs]e", "BSD-[0-9]-Clause", r"opensource\.org/licenses/bsd"),
+    ("bsd", "bsd", r"(?:[0234]~clause )?bsd(?: [0234]~clause)? licen[cs]e", "BSD-[0-9]-Clause", r"opensource\.org/licenses/bsd"),
     ("isc", "isc", r"isc licen[cs]e", "ISC", r"opensource\.org/licenses/isc"),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", "MPL-[0-9.]+", r"mozilla\.org/mpl"),
     ("epl", "eclipse", r"eclipse public licen[cs]e", "EPL-[0-9.]+", r"eclipse\.org/legal/epl"),
     ("edl", "eclipse", r"eclipse distribution licen[cs]e", "BSD-3-Clause", r"eclipse\.org/org/documents/edl"),
-    ("cddl", "common development", r"common development and distribution licen[cs]e", "CDDL-[0-9.]+", r"opensource\.org/licenses/cddl"),
-    ("cpl", "common public", r"common public licen[cs]e", "CPL-[0-9.]+", r"opensource\.org/licenses/cpl"),
-    ("eupl", "european union", r"european union public licen[cs]e", "EUPL-[0-9.]+", r"joinup\.ec\.europa\.eu/.{0,40}eupl"),
+    ("cddl", "development", r"common development and distribution licen[cs]e", "CDDL-[0-9.]+", r"opensource\.org/licenses/cddl"),
+    ("cpl", "common", r"common public licen[cs]e", "CPL-[0-9.]+", r"opensource\.org/licenses/cpl"),
+    ("eupl", "european", r"european union public licen[cs]e", "EUPL-[0-9.]+", r"joinup\.ec\.europa\.eu/.{0,40}eupl"),
     ("artistic", "artistic", r"artistic licen[cs]e", "Artistic-[0-9.]+", r"opensource\.org/licenses/artistic"),
     ("boost", "boost", r"boost software licen[cs]e", "BSL-[0-9.]+", r"boost\.org/license"),
     ("zlib", "zlib", r"zlib(?:/libpng)? licen[cs]e", "Zlib", r"zlib\.net/zlib_license"),
@@ -43,26 +46,30 @@ LICENSES = (
     ("python", "python", r"python software foundation licen[cs]e", "PSF-[0-9.]+|Python-[0-9.]+", r"python\.org/.{0,20}license"),
     ("php", "php", r"php licen[cs]e", "PHP-[0-9.]+", r"php\.net/license"),
     ("ruby", "ruby", r"ruby licen[cs]e", "Ruby", r"ruby-lang\.org/.{0,20}license"),
-    ("ofl", "open font", r"(?:sil )?open font licen[cs]e", "OFL-[0-9.]+", r"scripts\.sil\.org/ofl"),
-    ("odbl", "open database", r"open database licen[cs]e", "ODbL-[0-9.]+", r"opendatacommons\.org/licenses/odbl"),
-    ("pddl", "public domain dedication", r"public domain dedication and licen[cs]e", "PDDL-[0-9.]+", r"opendatacommons\.org/licenses/pddl"),
+    ("ofl", "font", r"(?:sil )?open font licen[cs]e", "OFL-[0-9.]+", r"scripts\.sil\.org/ofl"),
+    ("odbl", "database", r"open database licen[cs]e", "ODbL-[0-9.]+", r"opendatacommons\.org/licenses/odbl"),
+    ("pddl", "dedication", r"public domain dedication and licen[cs]e", "PDDL-[0-9.]+", r"opendatacommons\.org/licenses/pddl"),
     ("cc0", "cc0", r"cc0", "CC0-[0-9.]+", r"creativecommons\.org/publicdomain/zero"),
-    ("cc-by-nc-nd", "nd", r"cc[- ]by-nc-nd", "CC-BY-NC-ND-[0-9.]+", r"creativecommons\.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", "sa", r"cc[- ]by-nc-sa", "CC-BY-NC-SA-[0-9.]+", r"creativecommons\.org/licenses/by-nc-sa"),
-    ("cc-by-nc", "nc", r"cc[- ]by-nc", "CC-BY-NC-[0-9.]+", r"creativecommons\.org/licenses/by-nc"),
-    ("cc-by-nd", "nd", r"cc[- ]by-nd", "CC-BY-ND-[0-9.]+", r"creativecommons\.org/licenses/by-nd"),
-    ("cc-by-sa", "sa", r"cc[- ]by-sa", "CC-BY-SA-[0-9.]+", r"creativecommons\.org/licenses/by-sa"),
-    ("cc-by", "by", r"cc[- ]by", "CC-BY-[0-9.]+", r"creativecommons\.org/licenses/by"),
-    ("cc", "creative commons", r"creative commons (?:[a-z-]+ ){0,6}licen[cs]e", "CC-[A-Z-]+", r"creativecommons\.org"),
-    ("proprietary", "rights reserved", r"all rights reserved", "LicenseRef-Proprietary", r"example\.com/eula"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd", "CC-BY-NC-ND-[0-9.]+", r"creativecommons\.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa", "CC-BY-NC-SA-[0-9.]+", r"creativecommons\.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "cc", r"cc by nc", "CC-BY-NC-[0-9.]+", r"creativecommons\.org/licenses/by-nc"),
+    ("cc-by-nd", "cc", r"cc by nd", "CC-BY-ND-[0-9.]+", r"creativecommons\.org/licenses/by-nd"),
+    ("cc-by-sa", "cc", r"cc by sa", "CC-BY-SA-[0-9.]+", r"creativecommons\.org/licenses/by-sa"),
+    ("cc-by", "cc", r"cc by", "CC-BY-[0-9.]+", r"creativecommons\.org/licenses/by"),
+    ("cc", "creative", r"creative commons (?:[a-z-]+ ){0,6}licen[cs]e", "CC-[A-Z-]+", r"creativecommons\.org"),
+    ("proprietary", "reserved", r"all rights reserved", "LicenseRef-Proprietary", r"example\.com/eula"),
 )
-# How a name turns into a statement, strongest first; {} is the name.
-STATEMENTS = (
-    r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}",
-    r"under the terms of (?:the |version [0-9.]+ of the )?{}",
-    r"(?:subject to|governed by|covered by) (?:the )?{}",
-    r"licen[cs]e: ?(?:the )?{}",
-    r"{}",
+_VERSION = r"~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*"
+# label, keyword, further names that need no context
+OTHER_NAMES = (()
+# label, keyword, names that mean a license only in a statement
+SHORT_NAMES = (()
+# label, keyword, sentence of the license text or of its notice
+SENTENCES = (()
+# How a name turns into a statement; {0} is the name.
+STATEMENT = (
+    r"(?:(?:(?:licen[cs]ed|released|distributed|available|published|provided) under|subject to|governed by|covered by|under the terms of) "
+    r"(?:the )?(?:terms of )?(?:version [0-9.]+ of )?(?:the )?|licen[cs]e~:~(?:the )?)(?:{0})|(?:{0}) licen[cs]ed"
 )
 
 
@@ -75,22 +82,23 @@ class Signature:
 
 
 def _whole_words(pattern: str) -> str:
-    """Case-insensitive, at word boundaries, with any separators where the pattern has a blank."""
-    return f"(?i)(?<!{TERM})(?:{pattern.replace(' ', NOT_TERM + '+')})(?!{TERM})"
+    """Case-insensitive, at word boundaries, with any separators where the pattern has a blank, or none where it has ~."""
+    spaced = pattern.replace(" ", NOT_TERM + "+").replace("~", NOT_TERM + "*")
+    return f"(?i)(?<!{TERM})(?:{spaced})(?!{TERM})"
 
 
 def signatures() -> list[Signature]:
-    """The rules in order: identifiers and links first, then statements, then bare names."""
+    """The rules in order: identifiers and links, names and statements with them, license texts."""
     rules = []
     for label, keyword, name, spdx, page in LICENSES:
         rules.append(Signature(label, "spdx", f"(?i)SPDX-License-Identifier:[ \\t]*(?:{spdx})(?![0-9A-Za-z.])", 1))
         rules.append(Signature(label, page.split("\\")[0], f"(?i)https?://(?:www\\.)?{page}[^\\s\"'<>]*", 1))
-        rules += [Signature(label, keyword, _whole_words(s.format(name)), 2 + (s == "{}")) for s in STATEMENTS]
-    return rules
+    names = [rule[:3] for rule in LICENSES] + list(OTHER_NAMES)
+    rules += [Signature(label, keyword, _whole_words(name), 3) for label, keyword, name in names]
+    rules += [Signature(label, keyword, _whole_words(STATEMENT.format(name)), 2) for label, keyword, name in [*names, *SHORT_NAMES]]
+    return rules + [Signature(label, keyword, _whole_words(sentence), 2) for label, keyword, sentence in SENTENCES]
 
 
-# Texts without any of these have no license text; most documents stop here.
-GATE = "(?i)licen[cs]e|spdx|gpl|creativecommons|creative commons|cc0|cc[- ]by|wtfpl|rights reserved|opendatacommons"
 BASE = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
 
@@ -101,9 +109,11 @@ def _phrase(words: str) -> str:
 def _detections(text: Column, lowered: Column) -> Column:
     """array<struct<start,last,priority,label>> of all signatures, contained ones dropped."""
     none = "array<struct<start:int,last:int,priority:int,label:string>>"
-    rules = F.array(
-        *[F.struct(*[F.lit(v).alias(k) for k, v in vars(rule).items()]) for rule in signatures()]
-    )
+    by_keyword: dict[str, list[Column]] = {}
+    for rule in signatures():
+        by_keyword.setdefault(rule.keyword, []).append(F.struct(*[F.lit(v).alias(k) for k, v in vars(rule).items()]))
+    groups = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*rules).alias("rules")) for k, rules in by_keyword.items()])
+    rules = F.flatten(F.transform(F.filter(groups, lambda g: F.contains(lowered, g["keyword"])), lambda g: g["rules"]))
 
     def found(rule: Column) -> Column:
         return F.transform(
@@ -118,7 +128,7 @@ def _detections(text: Column, lowered: Column) -> Column:
         return F.when(inside, kept).otherwise(F.concat(kept, F.array(d))).cast(none)
 
     everything = F.sort_array(
-        F.flatten(F.transform(F.filter(rules, lambda rule: F.contains(lowered, rule["keyword"])), found))
+        F.flatten(F.transform(rules, found))
     )
     return F.aggregate(everything, F.array().cast(none), scan)
 
@@ -130,11 +140,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     no other one suppresses, in text order; `n_words`, `n_base`,
     `first_word`, `last_word` and `base_labels` describe where the three most
     common license names stand, in words; `labels` joins both; `score` is 1
-    for an explicit identifier or link, 0.8 for a license statement, 0.5 for a
+    for an explicit identifier or link, 0.8 for a license statement or text, 0.5 for a
     bare name and 0 without any.  A null text counts as empty.
     """
     text = text_or_empty()
-    gated = text.rlike(GATE)
 
     def places(label: str) -> Column:
         words = len(BASE[label].split())
@@ -151,11 +160,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    base = F.when(gated, F.array_compact(F.array(*[places(label) for label in BASE])))
-    found = F.when(gated, let(F.lower(text), lambda lowered: _detections(text, lowered)))
+    base = F.when(F.contains(F.lower(text), F.lit("license")), F.array_compact(F.array(*[places(label) for label in BASE])))
+    found = let(F.lower(text), lambda lowered: _detections(text, lowered))
     scanned = docs.withColumns({"n_words": term_count(text), "_base": base, "_found": found})
     base_labels = F.transform("_base", lambda b: b["label"])
-    all_labels = F.concat(base_labels, F.transform("_found", lambda d: d["label"]))
+    all_labels = F.concat(F.coalesce(base_labels, F.array().cast("array<string>")), F.transform("_found", lambda d: d["label"]))
     joined = lambda labels: F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
     best = F.array_min(F.transform("_found", lambda d: d["priority"]))
     return scanned.withColumns(

@@ -52,6 +52,19 @@ def test_contained_licenses_give_way(spark):
     assert (got[2].labels, got[3].n_words) == ("", 0)
 
 
+def test_wrapped_names_and_links_are_found(spark):
+    samples = {
+        "Creative\nCommons Attribution license": "cc",
+        "a Creative\nCommons license": "cc",
+        "# All rights\n# reserved": "proprietary",
+        "the Common\nPublic License": "cpl",
+        "see https://www.mozilla.org/MPL/2.0/": "mpl",
+        "see https://www.eclipse.org/legal/epl-2.0/": "epl",
+    }
+    docs = spark.createDataFrame(list(samples.items()), "text string, label string")
+    assert {r.text: r.labels for r in scan_licenses(docs).collect()} == samples
+
+
 @pytest.mark.parametrize(
     "html,text",
     [
