@@ -56,16 +56,58 @@ LICENSES = (
     ("cc-by-nd", "cc", r"cc by nd", "CC-BY-ND-[0-9.]+", r"creativecommons\.org/licenses/by-nd"),
     ("cc-by-sa", "cc", r"cc by sa", "CC-BY-SA-[0-9.]+", r"creativecommons\.org/licenses/by-sa"),
     ("cc-by", "cc", r"cc by", "CC-BY-[0-9.]+", r"creativecommons\.org/licenses/by"),
-    ("cc", "creative", r"creative commons (?:[a-z-]+ ){0,6}licen[cs]e", "CC-[A-Z-]+", r"creativecommons\.org"),
+    ("cc", "creative", r"creative commons (?!attribution)(?:[a-z-]+ ){0,6}licen[cs]e", "CC-[A-Z-]+", r"creativecommons\.org"),
     ("proprietary", "reserved", r"all rights reserved", "LicenseRef-Proprietary", r"example\.com/eula"),
 )
 _VERSION = r"~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*"
 # label, keyword, further names that need no context
-OTHER_NAMES = (()
+OTHER_NAMES = (
+    ("agpl", "agpl", rf"(?:gnu )?agpl(?:{_VERSION})?"),
+    ("bsd", "bsd", r"bsd~[0234]~clause|[0234]~clause~bsd"),
+    ("mpl", "mpl", rf"mpl{_VERSION}"),
+    ("cddl", "cddl", rf"cddl(?:{_VERSION})?"),
+    ("eupl", "eupl", rf"eupl(?:{_VERSION})?"),
+    ("odbl", "odbl", rf"odbl(?:{_VERSION})?"),
+    ("cc-by-nc-nd", "creative", r"creative commons attribution non~commercial no~deriv(?:ative)?s(?: works)?"),
+    ("cc-by-nc-sa", "creative", r"creative commons attribution non~commercial share~alike"),
+    ("cc-by-nc", "creative", r"creative commons attribution non~commercial"),
+    ("cc-by-nd", "creative", r"creative commons attribution no~deriv(?:ative)?s(?: works)?"),
+    ("cc-by-sa", "creative", r"creative commons attribution share~alike"),
+    ("cc-by", "creative", r"creative commons attribution"),
+)
 # label, keyword, names that mean a license only in a statement
-SHORT_NAMES = (()
+SHORT_NAMES = (
+    ("apache", "apache", rf"apache(?:{_VERSION})?"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
+    ("bsd", "bsd", r"bsd"),
+    ("isc", "isc", r"isc"),
+    ("mpl", "mpl", r"mpl"),
+    ("epl", "epl", rf"epl(?:{_VERSION})?"),
+    ("boost", "bsl", r"bsl~1\.0"),
+    ("boost", "boost", r"boost"),
+    ("zlib", "zlib", r"zlib"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("python", "psf", r"psf(?:l)?"),
+    ("ofl", "ofl", rf"(?:sil )?ofl(?:{_VERSION})?"),
+)
 # label, keyword, sentence of the license text or of its notice
-SENTENCES = (()
+SENTENCES = (
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("apache", "writing", "agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("eupl", "writing", "agreed to in writing software distributed under the licence is distributed on an as is basis"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("artistic", "semblance", "the copyright holder maintains some semblance of artistic control"),
+    ("python", "psf", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("cc0", "deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("wtfpl", "fuck", "do what the fuck you want to"),
+)
 # How a name turns into a statement; {0} is the name.
 STATEMENT = (
     r"(?:(?:(?:licen[cs]ed|released|distributed|available|published|provided) under|subject to|governed by|covered by|under the terms of) "

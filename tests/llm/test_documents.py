@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.chats import escape, escape_role, format_branches, linear_threads, parse_formatted, unescape, unescape_role
 from fleetlens.llm.disclosure import sanitise
 from fleetlens.llm.languages import fit_languages, identify_languages
-from fleetlens.llm.licenses import scan_licenses
+from fleetlens.llm.licenses import SENTENCES, scan_licenses
 from fleetlens.llm.pages import main_text
 from fleetlens.llm.quality import clean_documents
 
@@ -54,7 +54,7 @@ def test_contained_licenses_give_way(spark):
 
 def test_wrapped_names_and_links_are_found(spark):
     samples = {
-        "Creative\nCommons Attribution license": "cc",
+        "Creative\nCommons Attribution license": "cc-by",
         "a Creative\nCommons license": "cc",
         "# All rights\n# reserved": "proprietary",
         "the Common\nPublic License": "cpl",
@@ -65,6 +65,26 @@ def test_wrapped_names_and_links_are_found(spark):
     assert {r.text: r.labels for r in scan_licenses(docs).collect()} == samples
 
 
+def test_short_names_and_license_texts_are_found(spark):
+    samples = {
+        "GPLv3": "gpl",
+        "GNU GPL version 2": "gpl",
+        "LGPLv2.1": "lgpl",
+        "AGPL-3.0": "agpl",
+        "Licensed under Apache 2.0": "apache",
+        "this is MIT licensed": "mit",
+        "License: MIT": "mit",
+        "BSD 3-Clause": "bsd",
+        "released under the MPL 2.0": "mpl",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "license: ISC": "isc",
+        "Apache 2.4 came with Boost, and MIT and Python with it": "",
+    }
+    samples |= {re.sub(r"\(\?: or\)\?", "/or", text).upper(): label for label, _, text in SENTENCES}
+    docs = spark.createDataFrame(list(samples.items()), "text string, label string")
+    assert {r.text: r.labels for r in scan_licenses(docs).collect()} == samples
+
+
 @pytest.mark.parametrize(
     "html,text",
     [
