@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Each distinct value is then a protected entity, and the corpus
-tells which words disclose it: a word that stands near an entity in several
-independent places, and hardly anywhere else in the corpus, carries most of
-the information content of that entity.  The measure is pointwise mutual
+tells which words disclose it: a word that stands near an entity, and hardly
+anywhere else in the corpus, carries most of the information content of that
+entity.  Few places are weaker evidence and lower the measure.  The measure is pointwise mutual
 information over the entity's own information content (1 means that the word
 identifies the entity).  Above `remove_at` a word is removed, above
 `generalise_at` it is replaced by a general placeholder.
@@ -76,28 +76,31 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & ~w.rlike("[0-9]")))
 
 
-def disclosing_terms(docs: DataFrame, marked: DataFrame, min_places: int = 3, reach: int = 80, least: float = 0.8) -> DataFrame:
+def disclosing_terms(docs: DataFrame, marked: DataFrame, reach: int = 80, least: float = 0.8) -> DataFrame:
     """(value, term, disclosure): the words that reveal a protected value.
 
     `docs` is the corpus, `marked` its texts with identifiers and their `spans`.  A term counts for a value if it stands
-    within `reach` characters of it in at least `min_places` places with
-    different surroundings, so copies of one document count once.
+    within `reach` characters of it.  Places with the same surroundings count
+    once, so copies of one document add nothing.
     """
     near = marked.select("text", F.explode("spans").alias("s"))
+    # One character more on each side tells whether the cut goes through a word, which is then left out.
+    start = F.greatest(F.lit(0), F.col("s.start") - reach - 1)
+    before = F.substring("text", start + 1, F.col("s.start") - start)
+    after = F.substring("text", F.col("s.end") + 1, F.lit(reach + 1))
     around = F.concat_ws(
         " ",
-        F.substring("text", F.greatest(F.lit(1), F.col("s.start") - reach + 1), F.least(F.lit(reach), F.col("s.start"))),
-        F.substring("text", F.col("s.end") + 1, F.lit(reach)),
+        F.when(start > 0, F.regexp_replace(before, f"^{TERM}+", "")).otherwise(before),
+        F.when(F.length(after) > reach, F.regexp_replace(after, f"(?<!{TERM}){TERM}+$", "")).otherwise(after),
     )
-    # The words that the cut leaves incomplete at either end differ from the word itself and find no support.
     places = near.select(F.col("s.value").alias("value"), F.lower(around).alias("around")).distinct()
-    entities = places.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= min_places)
+    entities = places.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     joint = (
         places.join(entities, "value")
         .select("value", "n_value", F.explode(_terms(F.col("around"))).alias("term"))
         .groupBy("value", "n_value", "term")
         .agg(F.count(F.lit(1)).alias("n_both"))
-        .where((F.col("n_both") >= min_places) & ~F.contains(F.lower("value"), F.col("term")))
+        .where(~F.contains(F.lower("value"), F.col("term")))
     )
     joint = materialize(docs.sparkSession, joint, "entity-terms")
     spread = (
@@ -109,7 +112,9 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame, min_places: int = 3, re
     total = docs.agg(F.greatest(F.count(F.lit(1)), F.lit(2)).alias("n"))
     ratio = lambda top, bottom: F.log(top / bottom)
     information = ratio(F.col("n") + 1, F.col("n_value"))
-    mutual = ratio((F.col("n") + 1) * F.col("n_both"), F.col("n_value") * F.greatest("n_term", "n_both"))
+    # As if the term had also been seen elsewhere: once for a single common place, less the more there are.
+    seen = F.greatest("n_term", "n_both") + 1 / F.col("n_both")
+    mutual = ratio((F.col("n") + 1) * F.col("n_both"), F.col("n_value") * seen)
     return (
         joint.join(spread, "term")
         .crossJoin(F.broadcast(total))
@@ -122,7 +127,7 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     """Adds `spans` and `clean_text` to each row of `docs` (columns `doc_id`, `text`).
 
     `spans` has the direct identifiers and, as kind `term`, the words that
-    disclose an identifier of the same text.  In `clean_text` identifiers and
+    disclose an identifier of any text.  In `clean_text` identifiers and
     strongly disclosing words are cut to their kind in brackets and weaker
     ones become `[word]`.  A null text counts as empty.  Rows that repeat an
     id and a text get the same result.
@@ -132,11 +137,11 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     marked = docs.select("doc_id", "text", spans.alias("spans")).where(F.size("spans") > 0)
     marked = materialize(spark, marked, "identifiers")
     terms = disclosing_terms(docs, marked, least=generalise_at)
+    terms = materialize(spark, terms.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
     by_text = (
-        marked.select(F.xxhash64("doc_id", "text").alias("_key"), F.explode("spans.value").alias("value"))
-        .join(terms, "value")
-        .groupBy("_key", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
+        docs.select(F.xxhash64("doc_id", "text").alias("_key"), F.explode(_terms(F.col("text"))).alias("term"))
+        .join(terms, "term")
+        .distinct()
         .groupBy("_key")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_terms"))
     )

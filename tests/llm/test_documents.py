@@ -44,6 +44,15 @@ def test_identifiers_and_the_words_that_disclose_them(spark):
     assert found[200].spans == [] and found[3].clean_text == rows[3][1]
 
 
+def test_words_near_a_single_mention_are_hidden_everywhere(spark):
+    # Made-up identity.
+    rows = [(i, f"the plain story about nothing, number {i}") for i in range(60)]
+    rows += [(100, "the story of quexley, mail ann.o@mail.example.org"), (101, "nothing about Quexley"), (102, None)]
+    got = {r.doc_id: r.clean_text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string"), generalise_at=0.7).collect()}
+    assert got[100] == "the story of [word], mail [EMAIL]"
+    assert got[101] == "nothing about [word]" and got[0] == rows[0][1]
+
+
 def test_contained_licenses_give_way(spark):
     texts = ["Licensed under the GNU Lesser General Public License.", "the MIT  license and SPDX-License-Identifier: ISC", None, ""]
     got = {r.i: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()}
