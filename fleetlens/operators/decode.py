@@ -93,9 +93,9 @@ def readings(msgs: DataFrame) -> DataFrame:
     """Readings: distinct, decoded messages with a valid event_time.
 
     Besides the reading fields the rows keep msg_key and broker_time, which
-    arrival-order operators need.  Messages are decoded before the
-    de-duplication shuffle so only the projected reading columns (never the
-    raw payload) are exchanged.
+    arrival-order operators need.  Messages are made distinct before they are
+    decoded: payloads take little more room in the shuffle than their fields,
+    and the decoding, which is most of the work, is spread evenly over the
+    tasks however the messages are stored.
     """
-    decoded = decode_messages(msgs, keep=("msg_key", "broker_time"))
-    return distinct_messages(parse_event_time(decoded))
+    return parse_event_time(decode_messages(distinct_messages(msgs), keep=("msg_key", "broker_time")))

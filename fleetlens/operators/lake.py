@@ -16,6 +16,6 @@ def tagged_readings(msgs: DataFrame, zones: DataFrame) -> DataFrame:
     return zone_tag(readings(msgs), zones)
 
 
-def lake_rows(tagged: DataFrame) -> DataFrame:
-    """Lake layout of tagged readings: reading fields, event_time, zone, event_date."""
-    return tagged.withColumn("event_date", utc_date(F.col("event_time"))).select(*LAKE_COLUMNS)
+def lake_rows(tagged: DataFrame, *keep: str) -> DataFrame:
+    """Lake layout of tagged readings: reading fields, event_time, zone, event_date, and the columns `keep`."""
+    return tagged.withColumn("event_date", utc_date(F.col("event_time"))).select(*LAKE_COLUMNS, *keep)

@@ -9,6 +9,7 @@ from ..operators.expenses import expense_days, passed_cost_rows
 from ..operators.lake import lake_rows, tagged_readings
 from ..operators.profit import reconcile
 from ..session import materialize
+from ..sources.broker import stored_messages
 from ..tables import (
     ALERT_LOG,
     EXPENSE_LINES,
@@ -17,6 +18,7 @@ from ..tables import (
     VEHICLE_STATE,
     ZONE_BOXES,
     read_table,
+    table_path,
 )
 
 
@@ -24,6 +26,11 @@ def msgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TELEMETRY_MSGS)
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table as a stream, from its first row."""
+    return stored_messages(spark, table_path(data_dir, TELEMETRY_MSGS))
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ZONE_BOXES)
 

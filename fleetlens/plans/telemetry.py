@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timecols import MICROS_PER_HOUR, interval_index
 from ..operators import decode as dec
 from ..operators import state as st
 from ..operators.lake import lake_rows
@@ -12,7 +13,9 @@ from ..operators.zones import zone_nearest as nearest_zone
 from ..operators.zones import zone_tag as tag_zone
 from ..schemas import READING_COLUMNS
 from ..session import scratch_path
-from ..sources.lake import append_to_lake, read_lake_day
+from ..sources.lake import append_to_lake, pack_lake, read_lake, read_lake_day
+from ..streaming.lake_ingest import start_lake_ingest
+from ..streaming.message_log import read_message_log, start_message_log
 from . import inputs
 from .sql_parts import READINGS_CTE, with_ctes
 
@@ -20,10 +23,10 @@ DEFAULT_DAY = "2025-09-03"
 
 
 def telemetry_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message (topic_partition, log_offset) as stored."""
-    return dec.distinct_messages(inputs.msgs(spark, data_dir)).select(
-        "msg_key", "payload", "topic_partition", "log_offset", "broker_time"
-    )
+    """Every distinct message (topic_partition, log_offset) as stored, read as a stream."""
+    root = scratch_path(spark, "message-log")
+    start_message_log(spark, inputs.message_stream(spark, data_dir), f"{root}/log", f"{root}/progress", available_now=True).awaitTermination()
+    return read_message_log(spark, f"{root}/log")
 
 
 def decode_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +81,38 @@ def telemetry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_lake(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_path(spark, "lake")
+    append_to_lake(inputs.lake(spark, data_dir), path, "all")
+    return path
+
+
 def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lake rows appended for the whole message table (the rows, as written)."""
-    return inputs.lake(spark, data_dir)
+    """Append the readings of all messages to a lake and read it back."""
+    return read_lake(spark, _stored_lake(spark, data_dir))
 
 
 def lake_day_scan(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Write the lake to a fresh folder, then read back only the partition of `day`."""
-    path = scratch_path(spark, "lake")
-    append_to_lake(inputs.lake(spark, data_dir), path)
-    return read_lake_day(spark, path, day)
+    return read_lake_day(spark, _stored_lake(spark, data_dir), day)
 
 
 def telemetry_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake after ingesting the whole message stream: one row per reading."""
-    return lake_rows(inputs.tagged(spark, data_dir))
+    """The lake after the ingest job has taken in the whole message stream."""
+    root = scratch_path(spark, "ingest")
+    messages, zones = inputs.message_stream(spark, data_dir), inputs.zones(spark, data_dir)
+    start_lake_ingest(spark, messages, zones, f"{root}/lake", f"{root}/progress", available_now=True).awaitTermination()
+    return read_lake(spark, f"{root}/lake")
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files of a lake to which every hour of arrivals was appended on its own."""
+    path = scratch_path(spark, "hourly-lake")
+    hour = interval_index(F.col("broker_time"), MICROS_PER_HOUR)
+    readings = inputs.tagged(spark, data_dir).withColumn("load", F.concat(F.lit("hour-"), hour))
+    hourly = lake_rows(readings, "load")
+    hourly.repartition("load").write.partitionBy("event_date", "load").parquet(path)
+    return pack_lake(spark, path)
 
 
 # Reference SQL (DuckDB) of the telemetry jobs, used by the tests.
@@ -123,4 +143,11 @@ HAVING count(*) >= 2""")
 
 LAKE_ROWS_SQL = with_ctes(READINGS_CTE, body="SELECT * FROM lake")
 
+LAKE_COMPACTION_ROWS_SQL = with_ctes(READINGS_CTE, body="""
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(*) AS "rows",
+       count(DISTINCT epoch_us(broker_time) // 3600000000) AS least_files_before
+FROM tagged GROUP BY 1""")
+
+TELEMETRY_SOURCE_SQL = with_ctes(READINGS_CTE, body="SELECT msg_key, payload, topic_partition, log_offset, broker_time FROM msgs")
+
 LAKE_DAY_SQL = with_ctes(READINGS_CTE, body=f"SELECT * FROM lake WHERE event_date = DATE '{DEFAULT_DAY}'")

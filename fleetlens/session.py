@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,19 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def working_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As `materialize`, for results that are used up within the `with` block; the files go at its end.
+
+    Long-running jobs write their intermediate results this way, so that the
+    checkpoint folder does not grow.
+    """
+    path = scratch_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
