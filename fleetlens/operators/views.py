@@ -103,6 +103,23 @@ def reconciliation_check(profit: DataFrame, day: str) -> DataFrame:
     )
 
 
+CHECK_SCHEMA = "report_date date, rows long, fleet_profit decimal(14,2), unprofitable long, passed boolean"
+
+
+def reconciliation_checks(profit: DataFrame, days: DataFrame) -> DataFrame:
+    """As `reconciliation_check`, for every `report_date` of `days`; days without rows fail."""
+    found = profit.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("profit").alias("fleet_profit"), F.count_if("is_unprofitable").alias("unprofitable")
+    )
+    rows = F.coalesce("rows", F.lit(0))
+    return days.select("report_date").distinct().join(found, "report_date", "left").select(
+        "report_date", rows.alias("rows"),
+        F.coalesce("fleet_profit", F.lit(0)).cast(BIG_MONEY).alias("fleet_profit"),
+        F.coalesce("unprofitable", F.lit(0)).alias("unprofitable"),
+        (rows > 0).alias("passed"),
+    )
+
+
 def daily_rollup(profit: DataFrame) -> DataFrame:
     """Per reconciled day: vehicles, fleet profit, loss makers; newest first with pos."""
     per_day = profit.groupBy("report_date").agg(

@@ -1,8 +1,8 @@
-"""The daily batch jobs with all their side outputs.
+"""The reconciliation of cost days with all its side outputs.
 
-`run_daily_reconciliation` is what a scheduler runs once a day's expense
-files have landed; `run_reconcile_yesterday` picks the day from the current
-time and waits (returns None) until that day's files are there.
+`reconcile_days` is the one job behind every way to start it: for all days at
+once, for the day before a given time, for the days of files that have just
+landed, and for days whose rejected files came again corrected.
 """
 
 from __future__ import annotations
@@ -12,117 +12,158 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import alerts as al
+from ..functions.text import expense_file_date
+from ..functions.timecols import utc_literal
 from ..operators import views as vw
-from ..operators.expenses import expense_gate, expense_quarantine, passed_cost_rows
+from ..operators.expenses import clean_lines, expense_quarantine, passed_cost_rows
+from ..operators.lake import lake_rows
 from ..operators.profit import reconcile
-from ..schemas import ALERT_COLUMNS, PROFIT_COLUMNS
-from ..session import materialize
-from ..sources.keyed_table import upsert_partitions
-from ..sources.lake import read_lake_days
+from ..schemas import PROFIT_COLUMNS
+from ..session import scratch_path, working_table
+from ..sources.alert_table import AlertTable
+from ..sources.keyed_table import read_partitions, replace_partitions, upsert_partitions
+from ..sources.lake import append_to_lake, read_lake
 from ..sources.report import write_day_reports
+from ..streaming.expense_arrivals import start_expense_arrivals
 from ..streaming.heartbeats import record_heartbeat
+from . import inputs
 
 
 @dataclass(frozen=True)
-class ReconciliationOutputs:
-    """Where the daily job keeps its tables (all under one shared folder)."""
+class ReconciliationTables:
+    """Where the job keeps its tables: all under one shared folder, but for the alerts, which the streams share."""
 
+    spark: SparkSession
     root: str
+    alerts: AlertTable
 
-    @property
-    def profitability(self) -> str:
-        return f"{self.root}/daily_vehicle_profitability"
+    def at(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/expense_quarantine"
+    def profitability(self) -> DataFrame:
+        """One row per (report_date, vehicle_id), with `reconciled_at`, up to when files and messages counted."""
+        return self.spark.read.parquet(self.at("daily_vehicle_profitability")).select(*PROFIT_COLUMNS, "reconciled_at")
 
-    @property
-    def alerts(self) -> str:
-        return f"{self.root}/alerts_unprofitable"
+    def quarantine(self) -> DataFrame:
+        """The files that failed the gate when their day was last reconciled."""
+        return read_partitions(self.spark, self.at("expense_quarantine"), "file_name")
 
-    @property
-    def reports(self) -> str:
-        return f"{self.root}/reports"
 
-    @property
-    def heartbeats(self) -> str:
-        return f"{self.root}/heartbeats"
+def new_tables(spark: SparkSession, data_dir: str) -> tuple[ReconciliationTables, str]:
+    """Tables of the job in a fresh folder, with the stored alerts, and a lake that holds all readings."""
+    root = scratch_path(spark, "reconciliation")
+    append_to_lake(lake_rows(inputs.tagged(spark, data_dir), "broker_time"), f"{root}/lake", "all")
+    alerts = AlertTable(spark, f"{root}/alerts").create(inputs.alert_log(spark, data_dir))
+    return ReconciliationTables(spark, root, alerts), f"{root}/lake"
 
 
-def run_daily_reconciliation(
-    spark: SparkSession,
-    lake_path: str,
-    expense_lines: DataFrame,
-    alerts: DataFrame,
-    out_root: str,
-    days: list[str] | None = None,
-    component: str = "batch_job",
-) -> DataFrame:
-    """Reconcile the given cost days (default: every day named by a file).
+def landings(lines: DataFrame) -> DataFrame:
+    """(report_date, landed_at) of the cost days named by expense files: when the last file of each landed."""
+    dated = lines.select(expense_file_date(F.col("file_name")).alias("report_date"), "landed_at")
+    return dated.where("report_date IS NOT NULL").groupBy("report_date").agg(F.max("landed_at").alias("landed_at"))
+
 
-    Steps: gate every expense file and quarantine the failing ones; read only
-    the lake partitions of the days; reconcile; upsert the profitability
-    table (re-runs change nothing); append loss alerts that do not exist yet;
-    write each day's CSV report; return the post-load check of each day; beat.
+def reconcile_days(
+    tables: ReconciliationTables, lake: DataFrame, lines: DataFrame, days: DataFrame, component: str = "batch_job"
+) -> DataFrame:
+    """Reconcile `days` (report_date, landed_at) and bring every table up to date.
+
+    `lines` has all expense files of these days.  Readings count if they had
+    arrived (`broker_time`) by the day's `landed_at`; a null time means all.
+    Failing files go to the quarantine and leave it once they pass.  The
+    profitability table is upserted, missing loss alerts are raised, each
+    day's report is written anew.  Returns the post-load check of each day.
+    A run that is repeated changes nothing.
+    """
+    spark = tables.spark
+    with working_table(spark, days, "days") as days:
+        # The dates are few and known here, so the lake is pruned to their partitions before anything runs.
+        wanted = [row.report_date for row in days.select("report_date").distinct().collect()]
+        until = F.broadcast(days.select(F.col("report_date").alias("event_date"), "landed_at"))
+        arrived = F.col("landed_at").isNull() | (F.col("broker_time") <= F.col("landed_at"))
+        known = lake.where(F.col("event_date").isin(wanted)).join(until, "event_date").where(arrived)
+        known = known.select("event_date", "vehicle_id", "trip_id", "fare", "zone")
+        with working_table(spark, known, "day-lake") as day_lake:
+            profit = reconcile(day_lake, passed_cost_rows(lines), days.select("report_date")).join(F.broadcast(days), "report_date")
+            profit = profit.withColumnRenamed("landed_at", "reconciled_at")
+            upsert_partitions(
+                spark, tables.at("daily_vehicle_profitability"), profit, ["report_date", "vehicle_id"], "report_date"
+            )
+        replace_partitions(expense_quarantine(lines), tables.at("expense_quarantine"), "report_date", days)
+        stored = tables.profitability().where(F.col("report_date").isin(wanted))
+        tables.alerts.add_losses(stored)
+        run = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+        write_day_reports(spark, vw.report_rows(stored), tables.at(f"reports/run-{run}"))
+        checks = vw.reconciliation_checks(stored, days).collect()
+    record_heartbeat(spark, tables.at("heartbeats"), component, sum(check["rows"] for check in checks), 0)
+    return spark.createDataFrame(checks, vw.CHECK_SCHEMA)
+
+
+def reconcile_all(tables: ReconciliationTables, lake_path: str, lines: DataFrame) -> DataFrame:
+    """Reconcile every day that an expense file names, from all readings in the lake."""
+    days = landings(lines).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    return reconcile_days(tables, read_lake(tables.spark, lake_path, "broker_time"), lines, days)
+
+
+def files_of(lines: DataFrame, day: _dt.date) -> DataFrame:
+    return lines.where(expense_file_date(F.col("file_name")) == F.lit(day))
+
+
+def reconcile_day_before(tables: ReconciliationTables, lake_path: str, lines: DataFrame, as_of: str) -> DataFrame | None:
+    """Reconcile the UTC day before `as_of`, or return None as long as files are missing.
+
+    A day is complete when every depot (folder) that sent a file for the day
+    before it has sent one for the day.
     """
-    out = ReconciliationOutputs(out_root.rstrip("/"))
-    gate = materialize(spark, expense_gate(expense_lines), "gate")
-    if days is None:
-        days = sorted({r[0].isoformat() for r in gate.select("report_date").where("report_date IS NOT NULL").distinct().collect()})
-    wanted = [_dt.date.fromisoformat(d) for d in days]
-    day_df = spark.createDataFrame([(d,) for d in wanted], "report_date date")
-
-    quarantine = expense_quarantine(expense_lines).where(F.col("report_date").isin(wanted))
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "report_date").parquet(out.quarantine)
-
-    lake = read_lake_days(spark, lake_path, days)
-    profit = materialize(spark, reconcile(lake, passed_cost_rows(expense_lines), day_df), "profit")
-    upsert_partitions(spark, out.profitability, profit.select(*PROFIT_COLUMNS), ["report_date", "vehicle_id"], "report_date")
-    stored = spark.read.parquet(out.profitability).where(F.col("report_date").isin(wanted))
-
-    try:
-        earlier = spark.read.parquet(out.alerts).select(*ALERT_COLUMNS)
-        known = alerts.select(*ALERT_COLUMNS).unionByName(earlier)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        known = alerts.select(*ALERT_COLUMNS)
-    fresh = materialize(spark, al.new_alert_rows(known, al.unprofitable_alerts(stored, known)), "new-alerts")
-    fresh.write.mode("append").parquet(out.alerts)
-
-    write_day_reports(spark, vw.report_rows(stored), f"{out.reports}/run-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}")
-    checks = [vw.reconciliation_check(stored, d) for d in days]
-    result = checks[0]
-    for c in checks[1:]:
-        result = result.unionByName(c)
-    result = materialize(spark, result, "checks")
-    record_heartbeat(spark, out.heartbeats, component, profit.count(), 0)
-    return result
-
-
-def day_before(as_of: str) -> str:
-    return (_dt.datetime.fromisoformat(as_of).date() - _dt.timedelta(days=1)).isoformat()
-
-
-def run_reconcile_yesterday(
-    spark: SparkSession,
+    day = _dt.datetime.fromisoformat(as_of).date() - _dt.timedelta(days=1)
+    depot = F.regexp_extract("file_name", "^(.*)/", 1).alias("depot")
+    landed = lines.where(F.col("landed_at") <= utc_literal(as_of))
+    own = files_of(landed, day)
+    late = files_of(lines, day - _dt.timedelta(days=1)).select(depot).subtract(own.select(depot))
+    if own.isEmpty() or not late.isEmpty():
+        return None
+    days = tables.spark.createDataFrame([(day, None)], "report_date date, landed_at timestamp")
+    return reconcile_days(tables, read_lake(tables.spark, lake_path, "broker_time"), own, days)
+
+
+def start_reconcile_on_arrival(
+    tables: ReconciliationTables,
+    arriving_lines: DataFrame,
     lake_path: str,
-    expense_lines: DataFrame,
-    alerts: DataFrame,
-    out_root: str,
-    as_of: str,
-) -> DataFrame | None:
-    """Reconcile the UTC day before `as_of` once its expense files have landed (else None)."""
-    day = day_before(as_of)
-    landed = expense_lines.where(
-        F.col("file_name").endswith(f"expenses_{day}.csv")
-        & (F.col("landed_at") <= F.lit(_dt.datetime.fromisoformat(as_of).replace(tzinfo=_dt.timezone.utc)))
+    trigger: str | None = "1 minute",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Reconcile the day of every expense file as it lands, from what has arrived by then.
+
+    Files that land together start one run per day, at the last of them: an
+    earlier run of the same day would be replaced by it anyway.
+    """
+
+    def on_days(lines: DataFrame, batch_id: int) -> None:
+        lake = read_lake(tables.spark, lake_path, "broker_time")
+        reconcile_days(tables, lake, lines, landings(lines), component="batch_on_arrival")
+
+    return start_expense_arrivals(
+        tables.spark, arriving_lines, tables.at("expense_arrivals"), tables.at("arrivals_checkpoint"), on_days, trigger, available_now
     )
-    if landed.isEmpty():
-        return None
-    day_lines = expense_lines.where(F.col("file_name").rlike(f"(^|/)expenses_{day}\\.csv(\\.tmp)?$"))
-    return run_daily_reconciliation(spark, lake_path, day_lines, alerts, out_root, days=[day])
+
+
+def rerun_corrected(tables: ReconciliationTables, lake_path: str, lines: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Take in corrected expense files and reconcile their days again; returns the table, `rerun` marking these days.
+
+    A corrected file takes the place of the file with the same name in `lines`
+    and passes the same gate.
+    """
+    spark = tables.spark
+    name = expense_file_date(F.col("file_name"))
+    with working_table(spark, clean_lines(corrected), "corrected-lines") as corrected:
+        wanted = [row.report_date for row in landings(corrected).collect()]
+        standing = lines.where(name.isin(wanted)).join(corrected.select("file_name").distinct(), "file_name", "left_anti")
+        current = standing.select(*corrected.columns).unionByName(corrected)
+        with working_table(spark, current, "current-lines") as current:
+            if wanted:
+                days = landings(current).withColumn("landed_at", F.lit(None).cast("timestamp"))
+                reconcile_days(tables, read_lake(spark, lake_path, "broker_time"), current, days)
+    return tables.profitability().drop("reconciled_at").withColumn("rerun", F.col("report_date").isin(wanted))

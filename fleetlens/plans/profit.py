@@ -15,7 +15,12 @@ from ..operators.expenses import expense_days, passed_cost_rows
 from ..operators.state import state_readings
 from ..operators.upsert import keyed_upsert
 from ..schemas import PROFIT_COLUMNS
+from ..session import scratch_path
+from ..sources.expense_files import stored_expense_lines
+from ..sources.report import read_day_reports, write_day_reports
+from ..tables import EXPENSE_LINES, table_path
 from . import inputs
+from .jobs import new_tables, reconcile_day_before, start_reconcile_on_arrival
 from .sql_parts import EXPENSE_CTE, READINGS_CTE, RECONCILIATION_CTE, with_ctes
 
 DEFAULT_DAY = "2025-09-03"
@@ -62,11 +67,19 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_yesterday(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Reconcile the UTC day before `as_of`, from that day's files and lake partition."""
-    day = (_dt.datetime.fromisoformat(as_of).date() - _dt.timedelta(days=1))
-    lines = inputs.expense_lines(spark, data_dir)
-    days = expense_days(lines).where(F.col("report_date") == F.lit(day))
-    return pf.reconcile(inputs.lake(spark, data_dir), passed_cost_rows(lines), days)
+    """Run the scheduled job for the UTC day before `as_of` and read the day back."""
+    tables, lake = new_tables(spark, data_dir)
+    if reconcile_day_before(tables, lake, inputs.expense_lines(spark, data_dir), as_of) is None:
+        raise ValueError(f"expense files of the day before {as_of} are missing")
+    return tables.profitability().drop("reconciled_at")
+
+
+def reconcile_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the reconciliation by the arrival of expense files; the table after the last of them."""
+    tables, lake = new_tables(spark, data_dir)
+    arriving = stored_expense_lines(spark, table_path(data_dir, EXPENSE_LINES))
+    start_reconcile_on_arrival(tables, arriving, lake, available_now=True).awaitTermination()
+    return tables.profitability()
 
 
 def profit_upsert(
@@ -82,7 +95,10 @@ def profit_upsert(
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vw.report_rows(inputs.reconciliation(spark, data_dir))
+    """Write one CSV report per day and read all of them back."""
+    path = scratch_path(spark, "reports")
+    write_day_reports(spark, vw.report_rows(inputs.reconciliation(spark, data_dir)), path)
+    return read_day_reports(spark, path)
 
 
 def day_profitability(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -149,8 +165,30 @@ SELECT report_date, vehicle_id, main_zone, trips, earnings, distance_covered, fu
        total_cost, profit, profit_margin, service_flag, is_unprofitable
 FROM reconciled""")
 
+RECONCILE_YESTERDAY_SQL = f"SELECT * FROM ({DAILY_RECONCILIATION_SQL}) WHERE report_date = DATE '2025-09-09'"
+
 COST_REVENUE_JOIN_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="SELECT * FROM joined")
 
+# Each day as it was known when its last expense file landed.
+RECONCILE_ON_ARRIVAL_SQL = with_ctes(
+    READINGS_CTE,
+    """
+moments AS (
+  SELECT TRY_CAST(regexp_extract(file_name, '(^|/)expenses_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$', 2) AS DATE) AS event_date,
+         max(landed_at) AS landed_at
+  FROM expense_lines GROUP BY 1
+),
+known AS (
+  SELECT t.*, m.event_date
+  FROM tagged t JOIN moments m ON CAST(timezone('UTC', event_time) AS DATE) = m.event_date AND broker_time <= landed_at
+)""",
+    EXPENSE_CTE,
+    RECONCILIATION_CTE.replace("FROM lake ", "FROM known "),
+    body="""
+SELECT report_date, vehicle_id, main_zone, trips, earnings, distance_covered, fuel_cost, maintenance_cost,
+       total_cost, profit, profit_margin, service_flag, is_unprofitable, landed_at AS reconciled_at
+FROM reconciled JOIN moments ON report_date = event_date""")
+
 LOSS_MAKERS_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
 SELECT report_date, vehicle_id, main_zone, trips, earnings, total_cost, profit, service_flag
 FROM reconciled WHERE is_unprofitable""")

@@ -25,23 +25,8 @@ EXPENSE_COLUMNS = tuple(EXPENSE_HEADER.split(","))
 EXPENSE_AMOUNT_FIELDS = ("fuel_cost", "maintenance_cost", "distance_covered")
 
 # Fields of one telemetry reading as sent by a vehicle (JSON object).
-TEXT_FIELDS = ("trip_id", "driver_id", "vehicle_id", "status", "timestamp")
 NUMBER_FIELDS = ("lat", "lon", "speed", "fare")
 
-TELEMETRY_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField("trip_id", T.StringType()),
-        T.StructField("driver_id", T.StringType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("speed", T.DoubleType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("fare", T.DoubleType()),
-        T.StructField("timestamp", T.StringType()),
-    ]
-)
-
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_key", T.StringType()),
@@ -52,15 +37,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-EXPENSE_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-
 # Column order of the telemetry lake (event_date is the partition column).
 LAKE_COLUMNS = (
     "trip_id", "driver_id", "vehicle_id", "lat", "lon", "speed", "status", "fare",
@@ -93,6 +69,12 @@ REPORT_COLUMNS = (
     "total_cost", "profit", "profit_margin", "service_flag", "is_unprofitable",
 )
 
+REPORT_SCHEMA = (
+    "vehicle_id string, trips long, earnings decimal(12,2), distance_covered decimal(10,2), fuel_cost decimal(12,2), "
+    "maintenance_cost decimal(12,2), total_cost decimal(12,2), profit decimal(12,2), profit_margin decimal(12,4), "
+    "service_flag boolean, is_unprofitable boolean"
+)
+
 ALERT_COLUMNS = (
     "alert_id", "alert_type", "severity", "vehicle_id", "zone", "message", "sim_time",
     "created_at", "resolved",
@@ -104,3 +86,10 @@ DISTANCE = T.DecimalType(10, 2)
 RATIO = T.DecimalType(5, 4)
 MARGIN = T.DecimalType(12, 4)
 COORD = T.DecimalType(9, 6)
+ALERT_SCHEMA = (
+    "alert_id long, alert_type string, severity string, vehicle_id string, zone string, message string, "
+    "sim_time timestamp, created_at timestamp, resolved boolean"
+)
+
+# One text line of a landed expense file.
+EXPENSE_LINE_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import EXPENSE_FILE_NAME, expense_file_date, strip_trailing_cr
+from ..schemas import EXPENSE_LINE_SCHEMA
 
 
 def expense_file_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
@@ -42,6 +43,11 @@ def expense_file_lines(spark: SparkSession, path: str, stream: bool = True) -> D
     )
 
 
+def stored_expense_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the lines of a stored table of expense files, be it a single file or a folder of files."""
+    return spark.readStream.schema(EXPENSE_LINE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern that fits this path alone
+
+
 def arrivals(lines: DataFrame) -> DataFrame:
     """Data lines of expense files with their cost date (header lines dropped).
 

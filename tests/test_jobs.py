@@ -1,4 +1,4 @@
-"""The daily reconciliation job end to end: outputs, re-runs and the scheduled entry."""
+"""The reconciliation job from end to end: outputs, repeated runs, and every way to start it."""
 
 from __future__ import annotations
 
@@ -6,48 +6,114 @@ import os
 import re
 import tempfile
 
-from fleetlens.operators.lake import lake_rows, tagged_readings
-from fleetlens.plans import profit as profit_jobs
-from fleetlens.plans.jobs import run_daily_reconciliation, run_reconcile_yesterday
+import pytest
+from pyspark.sql import functions as F
+
+from fleetlens.plans import inputs, profit
+from fleetlens.plans.jobs import new_tables, reconcile_all, reconcile_day_before, rerun_corrected, start_reconcile_on_arrival
 from fleetlens.schemas import PROFIT_COLUMNS, REPORT_COLUMNS
-from fleetlens.sources.lake import append_to_lake, read_lake_day
+from fleetlens.sources.expense_files import expense_file_lines
+from fleetlens.sources.lake import lake_files, pack_lake, read_lake, read_lake_day
+from fleetlens.streaming.expense_arrivals import read_arrivals
+
+from .compare import assert_same, canon_rows
 
-from .compare import canon_rows
 
+@pytest.fixture(scope="module")
+def job(spark, sf0001):
+    return new_tables(spark, sf0001)
 
-def test_daily_job_outputs_and_reruns(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="fleetlens-job-")
-    lake = os.path.join(root, "lake")
-    def read(t):
-        return spark.read.parquet(os.path.join(sf0001, f"{t}.parquet"))
 
-    append_to_lake(lake_rows(tagged_readings(read("telemetry_msgs"), read("zone_boxes"))), lake)
-    day = read_lake_day(spark, lake, "2025-09-03")
-    plan = day._jdf.queryExecution().executedPlan().toString()
+def test_all_days_and_a_repeated_run(spark, sf0001, job):
+    tables, lake = job
+    plan = read_lake_day(spark, lake, "2025-09-03")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan), plan
+    lines = inputs.expense_lines(spark, sf0001)
 
-    lines, alerts = read("expense_lines"), read("alert_log")
-    out = os.path.join(root, "out")
-    checks = run_daily_reconciliation(spark, lake, lines, alerts, out).collect()
+    checks = reconcile_all(tables, lake, lines).collect()
     assert checks and all(c.passed == (c.rows > 0) for c in checks)
+    assert_same(tables.profitability().select(*PROFIT_COLUMNS), sf0001, profit.DAILY_RECONCILIATION_SQL)
+    losses, rejected = tables.alerts.losses().count(), tables.quarantine().count()
+    assert losses > 0 and rejected > 0
+
+    reconcile_all(tables, lake, lines)
+    assert_same(tables.profitability().select(*PROFIT_COLUMNS), sf0001, profit.DAILY_RECONCILIATION_SQL)
+    assert (tables.alerts.losses().count(), tables.quarantine().count()) == (losses, rejected)
+    run = os.path.join(tables.at("reports"), sorted(os.listdir(tables.at("reports")))[0])
+    with open(os.path.join(run, "profitability_2025-09-03.csv")) as report:
+        assert report.readline().strip() == ",".join(REPORT_COLUMNS)
+
+    # A corrected file leaves the quarantine, even as the last one of its day, and only its day is marked.
+    quarantine = tables.quarantine().where("reason = 'values'")
+    day = quarantine.groupBy("report_date").count().orderBy("count", "report_date").first().report_date
+    names = [r.file_name for r in tables.quarantine().where(F.col("report_date") == day).collect()]
+    header = "vehicle_id,fuel_cost,maintenance_cost,distance_covered,service_flag"
+    # Made-up costs.
+    corrected = spark.createDataFrame(
+        [(name, k, line) for name in names for k, line in enumerate([header, f"NEW-{name[-30:-24]},10,5,80,false"])], "file_name string, line_no int, line string"
+    ).withColumn("landed_at", F.current_timestamp())
+    table = rerun_corrected(tables, lake, lines, corrected)
+    assert {r.report_date for r in table.where("rerun").select("report_date").distinct().collect()} == {day}
+    assert tables.quarantine().where(F.col("report_date") == day).isEmpty() and tables.quarantine().count() == rejected - len(names)
+    assert table.where("vehicle_id LIKE 'NEW-%' AND profit = -15 AND rerun").count() > 0
+
+
+def test_the_scheduled_run_waits_for_all_depots(spark, sf0001, job):
+    tables, lake = job
+    lines = inputs.expense_lines(spark, sf0001)
+    one = lines.where("file_name LIKE '%expenses_2025-09-09.csv'").agg(F.min("file_name")).first()[0]
+    assert reconcile_day_before(tables, lake, lines.where(F.col("file_name") != one), "2025-09-10T06:00:00") is None
+    checks = reconcile_day_before(tables, lake, lines, "2025-09-10T06:00:00").collect()
+    assert [(str(c.report_date), c.passed) for c in checks] == [("2025-09-09", True)]
+
+
+def test_a_landed_file_starts_its_day(spark, sf0001):
+    tables, lake = new_tables(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="fleetlens-landing-")
+    files: dict[str, list[str]] = {}
+    for r in inputs.expense_lines(spark, sf0001).orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    days = ("2025-09-03", "2025-09-04")
+    names = [next(n for n in sorted(files) if n.endswith(f"expenses_{day}.csv") and len(files[n]) > 5) for day in days]
+
+    def land(name: str, suffix: str = "") -> None:
+        path = os.path.join(landing, os.path.relpath(name, "landing") + suffix)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as file:
+            file.write("\n".join(files[name]) + "\n")
+
+    def run() -> set[str]:
+        start_reconcile_on_arrival(tables, expense_file_lines(spark, landing), lake, available_now=True).awaitTermination()
+        return {str(r.report_date) for r in tables.profitability().select("report_date").distinct().collect()}
+
+    land(names[0])
+    land(names[1], ".tmp")
+    assert run() == {days[0]}
+    land(names[1])
+    assert run() == set(days)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read_arrivals(spark, tables.at("expense_arrivals")).collect())
+    assert got == sorted((os.path.basename(n), k, line.rstrip("\r")) for n in names for k, line in enumerate(files[n]) if k)
+
+
+def test_packing_keeps_every_row(spark, sf0001):
+    rows = inputs.lake(spark, sf0001)
+    path = os.path.join(tempfile.mkdtemp(prefix="fleetlens-lake-"), "lake")
+    rows.withColumn("load", F.concat(F.lit("hour-"), F.hour("event_time"))).repartition("load").write.partitionBy("event_date", "load").parquet(path)
+    want = canon_rows(rows.collect())
+    packed = pack_lake(spark, path).collect()
+    assert all(r.files_before > r.files_after == 1 for r in packed if r.files_before > 1)
+    assert canon_rows(read_lake(spark, path).collect()) == want
+    files = {r.file for r in lake_files(spark, path).collect()}
+    assert all(r.files_before == r.files_after for r in pack_lake(spark, path).collect())
+    assert {r.file for r in lake_files(spark, path).collect()} == files
 
-    table = spark.read.parquet(os.path.join(out, "daily_vehicle_profitability")).select(*PROFIT_COLUMNS)
-    want = profit_jobs.daily_reconciliation(spark, sf0001)
-    assert canon_rows(table.collect()) == canon_rows(want.collect())
-    n_alerts = spark.read.parquet(os.path.join(out, "alerts_unprofitable")).count()
-    assert n_alerts > 0
-
-    run_daily_reconciliation(spark, lake, lines, alerts, out)
-    again = spark.read.parquet(os.path.join(out, "daily_vehicle_profitability")).select(*PROFIT_COLUMNS)
-    assert canon_rows(again.collect()) == canon_rows(want.collect())
-    assert spark.read.parquet(os.path.join(out, "alerts_unprofitable")).count() == n_alerts
-
-    runs = sorted(os.listdir(os.path.join(out, "reports")))
-    reports = sorted(f for f in os.listdir(os.path.join(out, "reports", runs[0])) if f.endswith(".csv"))
-    assert reports and all(f.startswith("profitability_") for f in reports)
-    with open(os.path.join(out, "reports", runs[0], reports[0])) as fh:
-        assert fh.readline().strip() == ",".join(REPORT_COLUMNS)
-    assert spark.read.parquet(os.path.join(out, "expense_quarantine")).count() > 0
-
-    yesterday = run_reconcile_yesterday(spark, lake, lines, alerts, os.path.join(root, "sched"), "2025-09-10T06:00:00")
-    assert [str(r.report_date) for r in yesterday.collect()] == ["2025-09-09"]
+    # A run that stopped in the middle of the change: one date still has its old files, the new ones wait beside the lake.
+    (run,) = os.listdir(f"{path}/_replaced")
+    date = sorted(d for d in os.listdir(path) if d.startswith("event_date="))[3]
+    os.makedirs(f"{path}/_packing/{run}/merged/{date}", exist_ok=True)
+    os.rename(f"{path}/{date}/load=packed-{run}", f"{path}/_packing/{run}/merged/{date}/load=packed-{run}")
+    old = sorted(os.listdir(f"{path}/_replaced/{run}/{date}"))
+    os.rename(f"{path}/_replaced/{run}/{date}/{old[0]}", f"{path}/{date}/{old[0]}")
+    os.rename(f"{path}/_replaced/{run}/list", f"{path}/_packing/{run}/replaced")
+    pack_lake(spark, path)
+    assert canon_rows(read_lake(spark, path).collect()) == want and {r.file for r in lake_files(spark, path).collect()} == files

@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from fleetlens.plans import expenses, metrics, profit, state, streams, telemetry
+from fleetlens.plans import expenses, metrics, profit, state, streams, telemetry, trips
 
-MODULES = (expenses, metrics, profit, state, streams, telemetry)
+MODULES = (expenses, metrics, profit, state, streams, telemetry, trips)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin",
              "CartesianProduct")
 

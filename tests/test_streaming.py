@@ -1,9 +1,8 @@
-"""Streaming jobs against their batch models, including a restart from the checkpoint.
+"""The streaming jobs on batches of four days, with copies in the input and a restart halfway.
 
-The message table is cut into one file per coarse batch of arrival time
-(one day), written in arrival order; the file source with
-maxFilesPerTrigger=1 then runs one micro-batch per file, which the batch
-models reproduce with the same batch length.
+The message table is cut into one file per four days of arrival, and the file source
+takes one file per batch.  The jobs work in intervals of ten seconds inside a
+batch, so their tables must be the same as over one batch with all messages.
 """
 
 from __future__ import annotations
@@ -11,186 +10,153 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import microbatch as mb
 from fleetlens.operators.lake import lake_rows, tagged_readings
-from fleetlens.schemas import LAKE_COLUMNS, STATE_COLUMNS, ZONE_METRIC_COLUMNS
+from fleetlens.plans.streams import BATCH_HEARTBEAT_SQL, STREAM_ZONE_METRICS_SQL
+from fleetlens.schemas import LAKE_COLUMNS, STATE_COLUMNS
+from fleetlens.sources.alert_table import AlertTable
 from fleetlens.sources.broker import file_messages
+from fleetlens.sources.lake import read_lake
+from fleetlens.streaming.fanout import start_ingest
+from fleetlens.streaming.heartbeats import read_heartbeats
 from fleetlens.streaming.lake_ingest import start_lake_ingest
-from fleetlens.streaming.vehicle_state import read_current, start_vehicle_state
-from fleetlens.streaming.zone_metrics import read_zone_metrics, start_zone_metrics
-
-from .compare import canon_rows
-
-BATCH_SECONDS = 86_400
-
-
-def _write_batches(src: str, landing: str, unique: bool) -> int:
-    """One Parquet file per day of broker time, modification times in order."""
-    table = pq.read_table(src)
-    if unique:
-        df = table.to_pandas().drop_duplicates(["topic_partition", "log_offset"])
-        table = pa.Table.from_pandas(df, schema=table.schema, preserve_index=False)
-    micros = pc.cast(table["broker_time"], pa.timestamp("us", tz="UTC")).cast(pa.int64())
-    batch = pc.divide(micros, BATCH_SECONDS * 1_000_000)
-    table = table.append_column("_batch", batch)
-    ids = sorted(set(table["_batch"].to_pylist()))
-    for i, b in enumerate(ids):
-        part = table.filter(pc.equal(table["_batch"], b)).drop(["_batch"])
-        path = os.path.join(landing, f"msgs-{i:05d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    return len(ids)
-
-
-@pytest.fixture(scope="module")
-def landed(sf0001):
-    root = tempfile.mkdtemp(prefix="fleetlens-stream-")
-    landing = os.path.join(root, "landing")
-    os.makedirs(landing)
-    n = _write_batches(os.path.join(sf0001, "telemetry_msgs.parquet"), landing, unique=True)
-    return root, landing, n
-
-
-def _run(query):
-    query.awaitTermination()
-    assert query.exception() is None
-
-
-def _msgs(spark, landing):
-    return file_messages(spark, landing, max_files_per_trigger=1)
-
-
-def test_lake_ingest_equals_lake_rows(spark, sf0001, landed):
-    root, landing, _ = landed
-    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
-    lake, ckpt, beats = (os.path.join(root, x) for x in ("lake", "lake_ckpt", "beats"))
-    _run(start_lake_ingest(spark, _msgs(spark, landing), zones, lake, ckpt, beats, available_now=True))
-    got = spark.read.parquet(lake).select(*LAKE_COLUMNS)
-    want = lake_rows(tagged_readings(spark.read.parquet(landing), zones))
-    assert canon_rows(got.collect()) == canon_rows(want.collect())
-    assert spark.read.parquet(beats).count() > 0
-
-
-def test_lake_ingest_restart_writes_nothing_twice(spark, sf0001, landed):
-    root, landing, n = landed
-    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
-    part = os.path.join(root, "landing_part")
-    os.makedirs(part)
-    files = sorted(os.listdir(landing))
-    half = len(files) // 2
-    for f in files[:half]:
-        os.link(os.path.join(landing, f), os.path.join(part, f))
-    lake, ckpt = os.path.join(root, "lake2"), os.path.join(root, "lake2_ckpt")
-    _run(start_lake_ingest(spark, _msgs(spark, part), zones, lake, ckpt, available_now=True))
-    first = spark.read.parquet(lake).count()
-    for f in files[half:]:
-        os.link(os.path.join(landing, f), os.path.join(part, f))
-    _run(start_lake_ingest(spark, _msgs(spark, part), zones, lake, ckpt, available_now=True))
-    got = spark.read.parquet(lake).select(*LAKE_COLUMNS)
-    want = lake_rows(tagged_readings(spark.read.parquet(landing), zones))
-    assert 0 < first < got.count()
-    assert canon_rows(got.collect()) == canon_rows(want.collect())
-
-
-def test_zone_metrics_stream_equals_watermark_model(spark, sf0001, landed):
-    root, landing, _ = landed
-    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
-    out, ckpt = os.path.join(root, "metrics"), os.path.join(root, "metrics_ckpt")
-    _run(start_zone_metrics(spark, _msgs(spark, landing), zones, out, ckpt, available_now=True))
-    got = read_zone_metrics(spark, out)
-    tagged = tagged_readings(spark.read.parquet(landing), zones)
-    want = mb.stream_zone_metrics(tagged, seconds=BATCH_SECONDS).select(*ZONE_METRIC_COLUMNS)
-    assert canon_rows(got.collect()) == canon_rows(want.collect())
-
-
-def test_vehicle_state_stream_equals_batch_fold(spark, sf0001, landed):
-    root, landing, _ = landed
-    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
-    stored = spark.read.parquet(os.path.join(sf0001, "vehicle_state.parquet"))
-    alerts = spark.read.parquet(os.path.join(sf0001, "alert_log.parquet"))
-    sp, ap, ckpt = (os.path.join(root, x) for x in ("state", "alerts", "state_ckpt"))
-    _run(start_vehicle_state(spark, _msgs(spark, landing), zones, stored, alerts, sp, ap, ckpt, available_now=True))
-    tagged = tagged_readings(spark.read.parquet(landing), zones)
-    got_state = read_current(spark, sp, stored.select(*STATE_COLUMNS, "updated_at")).select(*STATE_COLUMNS)
-    want_state = mb.stream_vehicle_state(stored, tagged, seconds=BATCH_SECONDS).select(*STATE_COLUMNS)
-    assert canon_rows(got_state.collect()) == canon_rows(want_state.collect())
-    cols = ["alert_type", "severity", "vehicle_id", "zone", "message", "sim_time", "resolved"]
-    got_alerts = read_current(spark, ap, alerts).select(*cols)
-    want_alerts = mb.stream_idle_alerts(
-        stored, alerts, tagged, mb.first_batch_of(tagged, BATCH_SECONDS), seconds=BATCH_SECONDS
-    ).select(*cols)
-    assert canon_rows(got_alerts.collect()) == canon_rows(want_alerts.collect())
-    new_ids = read_current(spark, ap, alerts).select("alert_id")
-    assert new_ids.distinct().count() == new_ids.count()
-
-
-def test_expense_arrivals_pick_each_file_once(spark, sf0001):
-    from fleetlens.streaming.expense_arrivals import read_arrivals, start_expense_arrivals
-
-    root = tempfile.mkdtemp(prefix="fleetlens-arrivals-")
-    landing = os.path.join(root, "landing")
-    lines = spark.read.parquet(os.path.join(sf0001, "expense_lines.parquet")).orderBy("file_name", "line_no").collect()
-    files: dict[str, list[str]] = {}
-    for r in lines:
-        files.setdefault(r.file_name, []).append(r.line)
-    names = sorted(n for n in files if n.endswith(".csv"))[:3]
-
-    def land(name: str, suffix: str = "") -> None:
-        path = os.path.join(landing, name.split("landing/", 1)[-1] + suffix)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w", newline="") as fh:
-            fh.write("\n".join(files[name]) + "\n")
-
-    land(names[0])
-    land(names[1])
-    land(names[1], ".tmp")
-    out, ckpt = os.path.join(root, "arrivals"), os.path.join(root, "ckpt")
-    _run(start_expense_arrivals(spark, landing, out, ckpt, available_now=True))
-    land(names[2])
-    _run(start_expense_arrivals(spark, landing, out, ckpt, available_now=True))
-    got = sorted(
-        (r.file_name.split("landing/", 1)[-1], r.line_no, r.line, str(r.report_date))
-        for r in read_arrivals(spark, out).collect()
-    )
-    want = sorted(
-        (n.split("landing/", 1)[-1], i, line.rstrip("\r"), n[-14:-4])
-        for n in names for i, line in enumerate(files[n]) if i >= 1
-    )
-    assert got == want
+from fleetlens.streaming.offsets import BLOCK, join_runs, not_in_runs, offset_runs
+from fleetlens.streaming.vehicle_state import start_vehicle_state, state_table
+from fleetlens.streaming.zone_metrics import correct_zone_metrics, read_zone_metrics, start_zone_metrics
+
+from .compare import assert_same, canon_rows
+
+SPAN = 4 * 86_400_000_000
+
+
+class Landing:
+    """A folder into which message files land one after the other."""
+
+    def __init__(self, source: str) -> None:
+        self.root = tempfile.mkdtemp(prefix="fleetlens-stream-")
+        self.folder = f"{self.root}/landing"
+        os.makedirs(self.folder)
+        self.table = pq.read_table(source)
+        self.spans = pc.divide(self.table["broker_time"].cast("timestamp[us]").cast("int64"), SPAN)
+        self.landed = 0
+
+    def land(self, table) -> None:
+        path = f"{self.folder}/{self.landed:05d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + self.landed, 1_700_000_000 + self.landed))
+        self.landed += 1
+
+    def land_spans(self, start: int, stop: int | None) -> None:
+        for span in sorted(set(self.spans.to_pylist()))[start:stop]:
+            self.land(self.table.filter(pc.equal(self.spans, span)))
+
+    def messages(self, spark):
+        return file_messages(spark, self.folder, max_files_per_trigger=1)
 
 
-def test_vehicle_state_stream_restart_with_snapshots(spark, sf0001, landed):
-    root, landing, _ = landed
-    zones = spark.read.parquet(os.path.join(sf0001, "zone_boxes.parquet"))
-    stored = spark.read.parquet(os.path.join(sf0001, "vehicle_state.parquet"))
-    alerts = spark.read.parquet(os.path.join(sf0001, "alert_log.parquet"))
-    part = os.path.join(root, "landing_state")
-    os.makedirs(part)
-    files = sorted(os.listdir(landing))
-    sp, ap, ckpt = (os.path.join(root, x) for x in ("state_r", "alerts_r", "state_r_ckpt"))
+@pytest.fixture
+def landing(sf0001):
+    return Landing(os.path.join(sf0001, "telemetry_msgs.parquet"))
+
+
+@pytest.fixture
+def table(spark, sf0001):
+    return lambda name: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+
+
+def test_offset_runs(spark):
+    seen = {(0, k) for k in range(5)} | {(0, k) for k in range(BLOCK - 3, BLOCK + 4)} | {(0, 9), (1, 0), (1, 2), (1, 3)}
+    rows = spark.createDataFrame([*seen, (0, 2), (1, 3)], "topic_partition int, log_offset long")
+    runs = offset_runs(rows)
+    assert sorted(map(tuple, runs.collect())) == [(0, 0, 4), (0, 9, 9), (0, BLOCK - 3, BLOCK + 3), (1, 0, 0), (1, 2, 3)]
+    more = runs.union(spark.createDataFrame([(0, 5, 8), (1, 1, 7)], runs.schema))
+    assert sorted(map(tuple, join_runs(more).collect())) == [(0, 0, 9), (0, BLOCK - 3, BLOCK + 3), (1, 0, 7)]
+    asked = [(0, 4), (0, 5), (0, BLOCK), (0, BLOCK + 4), (2, 0)]
+    new = not_in_runs(spark.createDataFrame(asked, rows.schema), runs)
+    assert sorted(map(tuple, new.collect())) == [(0, 5), (0, BLOCK + 4), (2, 0)]
+
+
+def test_lake_takes_every_message_once(spark, landing, table):
+    lake, progress, beats = (f"{landing.root}/{x}" for x in ("lake", "progress", "beats"))
 
     def run():
-        _run(start_vehicle_state(spark, _msgs(spark, part), zones, stored, alerts, sp, ap, ckpt,
-                                 available_now=True, snapshot_every=3))
+        start_lake_ingest(spark, landing.messages(spark), table("zone_boxes"), lake, progress, beats, available_now=True).awaitTermination()
 
-    for f in files[:7]:
-        os.link(os.path.join(landing, f), os.path.join(part, f))
+    # One broker partition lags behind until the end, and four days are delivered a second time.
+    whole, behind = landing.table, pc.equal(landing.table["topic_partition"], 0)
+    landing.table, landing.spans = whole.filter(pc.invert(behind)), landing.spans.filter(pc.invert(behind))
+    landing.land_spans(0, 2)
     run()
-    for f in files[7:]:
-        os.link(os.path.join(landing, f), os.path.join(part, f))
+    first = read_lake(spark, lake).count()
+    landing.land_spans(1, None)
+    landing.land(whole.filter(behind))
     run()
-    tagged = tagged_readings(spark.read.parquet(landing), zones)
-    got = read_current(spark, sp, stored.select(*STATE_COLUMNS, "updated_at")).select(*STATE_COLUMNS)
-    want = mb.stream_vehicle_state(stored, tagged, seconds=BATCH_SECONDS).select(*STATE_COLUMNS)
-    assert canon_rows(got.collect()) == canon_rows(want.collect())
-    cols = ["alert_type", "severity", "vehicle_id", "zone", "message", "sim_time", "resolved"]
-    got_alerts = read_current(spark, ap, alerts).select(*cols)
-    want_alerts = mb.stream_idle_alerts(
-        stored, alerts, tagged, mb.first_batch_of(tagged, BATCH_SECONDS), seconds=BATCH_SECONDS
-    ).select(*cols)
-    assert canon_rows(got_alerts.collect()) == canon_rows(want_alerts.collect())
+    want = lake_rows(tagged_readings(table("telemetry_msgs"), table("zone_boxes")))
+    assert 0 < first < want.count()
+    assert canon_rows(read_lake(spark, lake).select(*LAKE_COLUMNS).collect()) == canon_rows(want.collect())
+    assert read_heartbeats(spark, beats).first().component == "speed_layer_raw"
+    assert len(os.listdir(f"{progress}/seen-offsets")) == 2
+
+
+def test_metrics_do_not_depend_on_the_batches(spark, sf0001, landing, table):
+    path, progress, beats = (f"{landing.root}/{x}" for x in ("metrics", "progress", "beats"))
+    for part in ((0, 2), (2, None)):
+        landing.land_spans(*part)
+        start_zone_metrics(
+            spark, landing.messages(spark), table("zone_boxes"), path, progress, beats, component="speed_layer_raw", available_now=True
+        ).awaitTermination()
+    assert_same(read_zone_metrics(spark, path), sf0001, STREAM_ZONE_METRICS_SQL)
+    beat = read_heartbeats(spark, beats).select("component", "status", "records_last", "last_seen")
+    assert_same(beat, sf0001, BATCH_HEARTBEAT_SQL)
+
+    readings = tagged_readings(table("telemetry_msgs"), table("zone_boxes"))
+    assert correct_zone_metrics(spark, path, readings).where("corrected").count() > 0
+    files = {f.path: f.modificationTime for f in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/metrics").collect()}
+    assert correct_zone_metrics(spark, path, readings).where("corrected").count() == 0
+    again = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/metrics").collect()
+    assert {f.path: f.modificationTime for f in again} == files
+
+
+def test_state_and_alerts_do_not_depend_on_the_batches(spark, landing, table):
+    stored, path, progress = table("vehicle_state"), f"{landing.root}/state", f"{landing.root}/progress"
+    alerts = AlertTable(spark, f"{landing.root}/alerts").create(table("alert_log"))
+    for part in ((0, 2), (2, None)):
+        landing.land_spans(*part)
+        start_vehicle_state(
+            spark, landing.messages(spark), table("zone_boxes"), stored, path, alerts, progress, available_now=True, snapshot_every=2
+        ).awaitTermination()
+    readings = tagged_readings(table("telemetry_msgs"), table("zone_boxes"))
+    got = state_table(spark, path, stored).as_of(1 << 62).select(*STATE_COLUMNS)
+    assert canon_rows(got.collect()) == canon_rows(mb.stream_vehicle_state(stored, readings).select(*STATE_COLUMNS).collect())
+    want = mb.stream_idle_alerts(stored, table("alert_log"), readings, mb.first_batch_of(readings))
+    assert canon_rows(alerts.read().drop("alert_id", "created_at").collect()) == canon_rows(want.collect())
+
+    # The daily job adds its alerts to the same table, once.
+    day = F.to_date(F.lit("2025-09-03"))
+    losses = spark.createDataFrame([(f"LOSS-{k}", -10) for k in range(200)], "vehicle_id string, profit int").select(
+        "vehicle_id", F.col("profit").cast("decimal(12,2)"), day.alias("report_date"), F.lit("Harbour").alias("main_zone"), F.lit(2).alias("trips"), F.lit(True).alias("is_unprofitable")
+    )
+    assert (alerts.add_losses(losses), alerts.add_losses(losses)) == (200, 0)
+    ids = [r.alert_id for r in alerts.read().collect()]
+    assert None not in ids and len(set(ids)) == len(ids) == want.count() + 200
+
+
+def test_one_stream_feeds_all_tables(spark, landing, table):
+    landing.land_spans(0, 1)
+    queries = start_ingest(
+        spark, landing.messages(spark), table("zone_boxes"), table("vehicle_state"), table("alert_log"), landing.root, available_now=True
+    )
+    for query in queries.values():
+        query.awaitTermination()
+    readings = tagged_readings(spark.read.parquet(landing.folder), table("zone_boxes"))
+    assert read_lake(spark, f"{landing.root}/lake").count() == readings.count()
+    assert read_zone_metrics(spark, f"{landing.root}/zone_metrics").count() > 0
+    assert AlertTable(spark, f"{landing.root}/alerts").read().count() >= table("alert_log").count()
+    assert {r.component for r in read_heartbeats(spark, f"{landing.root}/heartbeats").collect()} == {
+        "speed_layer_raw", "speed_layer_state", "speed_layer_metrics"
+    }
