@@ -16,7 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.tables import read_table
@@ -90,18 +91,18 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
             [pa.array(np.append(found, -1)), pa.array(np.append(seen[found], n))], names=["bucket", "n"]
         )
 
-    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    buckets, numbers = rows["bucket"].to_numpy(), rows["n"].to_numpy()
     counts = np.zeros(1 << BITS)
-    held = rows[rows.bucket >= 0]
-    counts[held.bucket.to_numpy(np.int64)] = held.n
-    return counts, int(rows.n[rows.bucket < 0].sum())
+    counts[buckets[buckets >= 0]] = numbers[buckets >= 0]
+    return counts, int(numbers[buckets < 0].sum())
 
 
 def follow_regularised_leader(
-    samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 4,
+    samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, idf: np.ndarray, classes: int, epochs: int = 4,
     rate: float = 0.5, l1: float = 0.02, l2: float = 0.05,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias; the last bucket row is the bias, which has no penalty."""
+    """Weights and bias from buckets and their shares; the last bucket row is the bias, which has no penalty."""
     z, n = np.zeros((2, (1 << BITS) + 1, classes))
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -113,7 +114,8 @@ def follow_regularised_leader(
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for k in order.permutation(len(samples)):
-            at, x = np.append(samples[k][0], 1 << BITS), np.append(samples[k][1], 1.0)
+            buckets, shares = samples[k]
+            at, x = np.append(buckets, 1 << BITS), np.append(shares * idf[buckets], 1.0)
             w = weights(at)
             error = softmax(x @ w)
             error[labels[k]] -= 1
@@ -128,41 +130,46 @@ def follow_regularised_leader(
 def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learns from `text` and `lang` of the given rows; rows without label or letters are left out.
 
-    Document frequencies cover all rows; weights and temperature come from
-    about `per_language` texts of each language, drawn by a hash of the text.
-    Without any usable row the model knows no language.
+    Document frequencies cover all rows.  Weights and temperature come from at
+    most `per_language` different texts of each language, drawn by a hash of
+    the text; copies of a text count as one.  Without any usable row the model
+    knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    key = F.xxhash64("text")
+    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.approx_count_distinct(key).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0), 1.0)
     seen, total = document_frequencies(usable)
     idf = np.log((1 + total) / (1 + seen)) + 0.1
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rates = F.create_map(*[F.lit(v) for lang in languages for v in (lang, per_language / sizes[lang])])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
         for batch in batches:
-            for order, lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, lang, text in zip(*(column.to_pylist() for column in batch.columns)):
                 buckets, shares = frequencies(text)
-                yield pa.RecordBatch.from_pylist(
-                    [{"order": order, "lang": lang, "buckets": buckets, "shares": shares}],
-                    pa.schema([("order", pa.float64()), ("lang", pa.string()), ("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]),
-                )
-
-    sample = usable.select(draw.alias("order"), "lang", "text").where(F.col("order") < rates[F.col("lang")])
-    rows = sample.mapInArrow(vectors, "order double, lang string, buckets array<int>, shares array<float>").toPandas()
-    rows = rows.sort_values(["order", "lang"])
-    samples = [(np.asarray(b, np.int64), np.asarray(s, np.float64) * idf[np.asarray(b, np.int64)]) for b, s in zip(rows.buckets, rows.shares)]
-    labels = rows.lang.map(languages.index).to_numpy(np.int64)
+                yield pa.RecordBatch.from_pylist([{"key": key, "lang": lang, "buckets": buckets, "shares": shares}], schema)
+
+    # A little more than wanted is drawn, copies go, and the limit cuts the rest.
+    share = F.pmod(key, F.lit(1 << 30)) / float(1 << 30)
+    rates = F.create_map(*[F.lit(v) for lang in languages for v in (lang, 1.2 * per_language / sizes[lang])])
+    drawn = usable.select(key.alias("key"), "lang", "text").where(share < rates[F.col("lang")]).dropDuplicates(["key", "lang"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= per_language).select("key", "lang", "text")
+    rows = sample.mapInArrow(vectors, "key long, lang string, buckets array<int>, shares array<float>").toArrow()
+    rows = rows.take(pc.sort_indices(rows, [("key", "ascending"), ("lang", "ascending")])).combine_chunks()
+    # Views of the received arrays: the sample is held once.
+    samples = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(rows["buckets"], rows["shares"])]
+    labels = np.array([languages.index(lang.as_py()) for lang in rows["lang"]], np.int64)
     unseen = np.arange(len(samples)) % 5 == 4
     weights, bias = follow_regularised_leader(
-        [s for s, u in zip(samples, unseen) if not u], labels[~unseen], len(languages)
+        [s for s, u in zip(samples, unseen) if not u], labels[~unseen], idf, len(languages)
     )
     temperature = 1.0
     if unseen.any():
-        logits = np.stack([samples[k][1] @ weights[samples[k][0]] + bias for k in np.flatnonzero(unseen)])
+        held = [samples[k] for k in np.flatnonzero(unseen)]
+        logits = np.stack([(shares * idf[buckets]) @ weights[buckets] + bias for buckets, shares in held])
         loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(logits)), labels[unseen]] + 1e-12).mean()
         temperature = float(min(np.geomspace(0.05, 20, 61), key=loss))
     return LanguageModel(languages, (weights * idf[:, None]).astype(np.float32), bias, temperature)
