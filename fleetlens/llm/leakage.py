@@ -113,7 +113,7 @@ def query_windows(items: list[tuple[str, str | None]]) -> tuple[np.ndarray, np.n
 def _search(
     windows: np.ndarray, words: list[bytes], known: pa.Array, ends: np.ndarray, places: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(window, start, misses) of every exact and near match in one segment."""
+    """(window, start, misses) of every exact and near match in one segment that has words."""
     number = pc.index_in(pa.array(words, pa.binary()), value_set=known).to_numpy(zero_copy_only=False)
     there = ~np.isnan(number.astype(float))
     row = np.where(there, number, 0).astype(np.int64)
@@ -156,6 +156,8 @@ def _lookup(index: DataFrame, items: list[tuple[str, str | None]]) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in ("segment", "starts", "lengths", "words", "ends", "places")}
+                if not len(row["words"].values):
+                    continue
                 starts, lengths, ends, places = (row[c].values.to_numpy().astype(np.int64) for c in ("starts", "lengths", "ends", "places"))
                 found = list(_search(windows, words, row["words"].values, ends, places, int(starts[-1] + lengths[-1])))
                 window, start, misses = (np.concatenate(x) for x in zip(*found))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import BLANK, NOT_BLANK, blank_separated, let, text_or_empty
 from fleetlens.tables import read_table
 
-# Phrases that mark a short line as site furniture rather than prose.
+# Phrases that mark a line made mostly of them as site furniture rather than prose.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
     "forgot password", "log in", "powered by", "privacy policy", "read more", "share this", "sign up", "skip to content",
@@ -64,6 +64,13 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     ).otherwise(0)
 
 
+def mostly_boilerplate(line: Column) -> Column:
+    """Whether boilerplate phrases, as whole words, make up half of a line or more; prose may mention them."""
+    phrases = rf"\b(?:{'|'.join(BOILERPLATE)})\b"
+    lower = F.lower(line)
+    return lower.rlike(phrases) & (2 * F.length(F.regexp_replace(lower, phrases, "")) <= F.length(line))
+
+
 def fails_line_rules(line: Column) -> Column:
     """Whether a line is navigation, symbol noise or boilerplate instead of prose."""
     length = F.length(line)
@@ -73,7 +80,7 @@ def fails_line_rules(line: Column) -> Column:
     )
     return (
         marks
-        | ((length <= 200) & F.lower(line).rlike("|".join(BOILERPLATE)))
+        | ((length <= 200) & mostly_boilerplate(line))
         | ((length >= 200) & ~line.rlike(r"[.!?;:,\u3002\uFF01\uFF1F]"))
     )
 

@@ -96,6 +96,13 @@ def test_leaks_exact_near_and_short(spark):
     assert got[3][2:4] == (2, ["8"]) and got[4] == (4, 0, 0, [], [])
 
 
+def test_leaks_in_documents_without_words(spark):
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate((None, "", " ... ", "!"))], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in find_leaks(docs.coalesce(1), items).collect()) == [(k, 0, 0) for k in range(4)]
+    assert find_leaks(docs.limit(0), items).collect() == []
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(4)
     rows = [(k, "w " * rng.randint(0, 30), ("a", "b", "c", None)[k % 4]) for k in range(1200)]

@@ -32,6 +32,14 @@ def test_quality_counts_match_a_plain_count(spark):
     assert got[5].kept and "|" not in got[5].clean_text and not got[0].kept
 
 
+def test_prose_may_contain_boilerplate_words(spark):
+    prose = ["She found an old catalog in the attic of the house.", "He wrote on his blog in the spring of that year.", "Later she began to read more closely, and wrote it down."]
+    furniture = ["Log in | Sign up", "Privacy Policy", "All rights reserved, 2020", "Click here to read more"]
+    docs = spark.createDataFrame([(1, "\n".join(prose + furniture))], "doc_id int, text string")
+    row = clean_documents(docs).first()
+    assert row.kept and row.clean_text.split("\n") == prose
+
+
 def test_identifiers_and_the_words_that_disclose_them(spark):
     # Made-up identities; the card number is a common test number.
     rows = [(i, f"plain {chr(97 + i) * 4} story about nothing") for i in range(20)]
