@@ -3,13 +3,16 @@
 A streaming HTML parser cuts a page into lines, one for each block element.
 Content lines have much text for each tag; the ratios are smoothed over
 neighbouring lines with a Gaussian and clustered into dense and sparse ones.
-The regions that hold the dense lines make up the main text, with their
-short lines, and without the elements that are furniture by name or role.
+The region with most dense text makes up the main text, with its short
+lines, and without the elements that are furniture by name or role.  A region
+is an `article` or `main` element, or the page from its first to its last
+dense line outside of them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,15 +33,45 @@ SKIPPED = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class or id that mark site furniture, adverts, notices and reader comments.
+# Words in class or id that mark site furniture, adverts, notices and reader comments wherever they stand in a name.
 SKIPPED_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo related"
-    " respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ads advert advertisement advertising adverts breadcrumb breadcrumbs comments cookie cookies disqus footer masthead"
+    " nav navbar newsletter pagination popup sidebar sponsored toolbar".split()
 )
+# Words that do so only alone or with each other and words for places and parts: "related-posts", but not "related-work".
+SKIPPED_ALONE = frozenset(
+    "ad banner comment consent menu modal navigation notice notification promo related respond share sharing social sponsor"
+    " subscribe widget".split()
+)
+PLACES = frozenset(
+    "area articles bar block bottom box button buttons card container content footer form global header icons inner item items"
+    " left legal links list main media message page panel posts primary reader right secondary section site slot stories thread"
+    " top unit user wrap wrapper".split()
+)
+# Start tags that end an open element whose end tag may be left out: the elements they end, and those that shield it.
+_BLOCKS = (
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul"
+)
+ENDED = {tag: [(("p",), ("button", "caption", "object", "td", "th"))] for tag in _BLOCKS.split()}
+for _tags, _ended, _shields in (
+    ("li", "li", "ul ol menu"),
+    ("dt dd", "dt dd", "dl"),
+    ("td th", "td th", "table"),
+    ("tr", "tr td th", "table"),
+    ("tbody thead tfoot", "tbody thead tfoot tr td th", "table"),
+    ("option optgroup", "option", "select datalist"),
+):
+    for _tag in _tags.split():
+        ENDED.setdefault(_tag, []).append((tuple(_ended.split()), tuple(_shields.split())))
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _furniture_name(name: str) -> bool:
+    words = {word.lower() for word in _NAME.findall(name)}
+    return bool(words & SKIPPED_NAMES) or (bool(words & SKIPPED_ALONE) and words <= SKIPPED_ALONE | PLACES)
+
+
 @dataclass
 class Line:
     text: list[str] = field(default_factory=list)
@@ -52,6 +85,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in `open` each tag stands
         self.skipped_at: int | None = None  # depth of the outermost skipped element
         self.region_at: int | None = None
         self.regions = 0
@@ -69,15 +103,30 @@ class _Lines(HTMLParser):
             return True
         if tag in ("html", "body") or not attrs:
             return False
-        names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-        return (
-            (attrs.get("role") or "").lower() in SKIPPED_ROLES
-            or "hidden" in attrs
-            or any(name.lower() in SKIPPED_NAMES for name in names)
-        )
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+        return (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs or any(map(_furniture_name, names))
+
+    def _last(self, tags: tuple[str, ...]) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
+
+    def _close(self, place: int) -> None:
+        """Ends the open element at `place` and all within it."""
+        while len(self.open) > place:
+            self.places[self.open.pop()].pop()
+        if self.skipped_at is not None and len(self.open) < self.skipped_at:
+            self.skipped_at = None
+        if self.region_at is not None and len(self.open) < self.region_at:
+            self.region_at = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        for ended, shields in ENDED.get(tag, ()):
+            place = self._last(ended)
+            while place > self._last(shields):
+                self._close(place)
+                place = self._last(ended)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(tag)
             if self.skipped_at is None and self._furniture(tag, dict(attrs)):
                 self.skipped_at = len(self.open)
@@ -92,13 +141,8 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open:
-            while self.open.pop() != tag:
-                pass
-            if self.skipped_at is not None and len(self.open) < self.skipped_at:
-                self.skipped_at = None
-            if self.region_at is not None and len(self.open) < self.region_at:
-                self.region_at = None
+        if self.places[tag]:
+            self._close(self.places[tag][-1])
         if tag not in INLINE:
             self._break()
 
@@ -134,10 +178,12 @@ def main_text(html: str | None) -> str:
     lines = [(text, line) for text, line in lines if text]
     if not lines:
         return ""
-    dense = dense_lines(np.array([len(t) for t, _ in lines], float), np.array([line.tags for _, line in lines], float))
+    lengths = np.array([len(text) for text, _ in lines], float)
+    dense = dense_lines(lengths, np.array([line.tags for _, line in lines], float))
     regions = np.array([line.region for _, line in lines])
-    if regions.any():
-        chosen = set(regions[dense & (regions > 0)]) or set(regions[regions > 0])
+    inside = dense & (regions > 0)
+    if lengths[inside].sum() >= lengths[dense & (regions == 0)].sum():
+        chosen = set(regions[inside])
         return " ".join(text for text, line in lines if line.region in chosen)
     first, last = np.flatnonzero(dense)[[0, -1]]
     if first and len(lines[first - 1][0]) < 200:  # the heading

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -111,12 +112,27 @@ def test_short_names_and_license_texts_are_found(spark):
         ("<header>Site</header><article><h1>T</h1><p>one <b>two</b></p><section class='comments'><p>hey</p></section></article>", "T one two"),
         (f"<div class=ad>buy</div><div><h2>Head</h2><p>{PROSE * 3}</p><p>Short.</p><p>{PROSE * 3}</p></div><footer>f</footer>",
          f"Head {(PROSE * 3).strip()} Short. {(PROSE * 3).strip()}"),
+        ("<article><h1>T</h1><p class=notice>We use cookies.<p>One.<p>Two.</article>", "T One. Two."),
+        ("<main><ul><li class=ad>buy<li>one<ul><li>inner</ul><li>two</ul></main>", "one inner two"),
+        ("<main><table><tr><td class=ad>buy<td>one<tr><td>two</table></main>", "one two"),
+        ("<article><p>One.</p><div class='related-work'>Two.</div><div class='related-posts'>More</div></article>", "One. Two."),
+        (f"<main>Welcome</main><div><p>{PROSE * 3}</p><p>{PROSE * 3}</p></div>", f"Welcome {(PROSE * 6).strip()}"),
     ],
 )
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_many_unclosed_elements_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert main_text("<div><b>x</i>" * n + PROSE).endswith(PROSE.strip())
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 16 * seconds(10_000)
+
+
 def test_languages_are_learned_from_labels(spark):
     words = {"en": "the house and the garden with flowers", "de": "das haus und der garten mit blumen"}
     rows = [(f"{text} {' '.join(text.split()[k % 5:])}", lang) for lang, text in words.items() for k in range(30)]
