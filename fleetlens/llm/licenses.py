@@ -3,15 +3,16 @@
 Signatures cover identifiers, links, names, short names and the characteristic
 sentences of license texts.  Each is a regular expression with a label, a
 keyword that is part of every match, so that other texts can skip it, and a
-priority.  Overlapping
-detections are resolved by priority and containment: a detection inside
-another one of equal or higher priority is dropped, so "GNU Lesser General
-Public License" does not also report the GPL.
+priority.  Overlapping detections are resolved by priority and containment: a
+detection inside another one of equal or higher priority is dropped, so "GNU
+Lesser General Public License" does not also report the GPL.  Of two with the
+same span and priority the one listed first stays; specific licenses stand
+before general ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, term_count, tex
 from fleetlens.tables import read_table
 
 # In names, a blank stands for any separators and ~ for separators or none.
-# label, keyword, name as it stands in prose, SPDX identifier, path of its canonical page
+# label, keyword, name as it stands in prose, SPDX identifier, address of its canonical page if there is one
 LICENSES = (
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", "AGPL-[0-9.]+", r"gnu\.org/licenses/agpl"),
     ("lgpl", "gpl", r"(?:gnu )?l(?:esser )?gpl(?:~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*)?", "LGPL-[0-9.]+", r"gnu\.org/licenses/lgpl"),
@@ -57,7 +58,7 @@ LICENSES = (
     ("cc-by-sa", "cc", r"cc by sa", "CC-BY-SA-[0-9.]+", r"creativecommons\.org/licenses/by-sa"),
     ("cc-by", "cc", r"cc by", "CC-BY-[0-9.]+", r"creativecommons\.org/licenses/by"),
     ("cc", "creative", r"creative commons (?!attribution)(?:[a-z-]+ ){0,6}licen[cs]e", "CC-[A-Z-]+", r"creativecommons\.org"),
-    ("proprietary", "reserved", r"all rights reserved", "LicenseRef-Proprietary", r"example\.com/eula"),
+    ("proprietary", "reserved", r"all rights reserved", "LicenseRef-Proprietary", ""),
 )
 _VERSION = r"~v?(?:ersion)?~[0-9]+(?:\.[0-9]+)*"
 # label, keyword, further names that need no context
@@ -121,6 +122,7 @@ class Signature:
     keyword: str
     pattern: str
     priority: int
+    place: int = 0  # in the list of all signatures
 
 
 def _whole_words(pattern: str) -> str:
@@ -130,15 +132,21 @@ def _whole_words(pattern: str) -> str:
 
 
 def signatures() -> list[Signature]:
-    """The rules in order: identifiers and links, names and statements with them, license texts."""
+    """The rules in order: identifiers and links, names and statements with them, license texts.
+
+    In texts with identifiers, those behind an operator count too, as in `(MIT OR Apache-2.0) AND ISC`.
+    """
+    before = rf"(?:(?i:SPDX-License-Identifier:)[ \t(]*+|(?<!{TERM})(?:OR|AND|WITH)[ \t(]++)"
     rules = []
     for label, keyword, name, spdx, page in LICENSES:
-        rules.append(Signature(label, "spdx", f"(?i)SPDX-License-Identifier:[ \\t]*(?:{spdx})(?![0-9A-Za-z.])", 1))
-        rules.append(Signature(label, page.split("\\")[0], f"(?i)https?://(?:www\\.)?{page}[^\\s\"'<>]*", 1))
+        rules.append(Signature(label, "spdx", f"{before}(?i:{spdx})(?![0-9A-Za-z.])", 1))
+        if page:
+            rules.append(Signature(label, page.split("\\")[0], f"(?i)https?://(?:www\\.)?{page}[^\\s\"'<>]*", 1))
     names = [rule[:3] for rule in LICENSES] + list(OTHER_NAMES)
     rules += [Signature(label, keyword, _whole_words(name), 3) for label, keyword, name in names]
     rules += [Signature(label, keyword, _whole_words(STATEMENT.format(name)), 2) for label, keyword, name in [*names, *SHORT_NAMES]]
-    return rules + [Signature(label, keyword, _whole_words(sentence), 2) for label, keyword, sentence in SENTENCES]
+    rules += [Signature(label, keyword, _whole_words(sentence), 2) for label, keyword, sentence in SENTENCES]
+    return [replace(rule, place=place) for place, rule in enumerate(rules)]
 
 
 BASE = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -149,8 +157,8 @@ def _phrase(words: str) -> str:
 
 
 def _detections(text: Column, lowered: Column) -> Column:
-    """array<struct<start,last,priority,label>> of all signatures, contained ones dropped."""
-    none = "array<struct<start:int,last:int,priority:int,label:string>>"
+    """array<struct<start,last,priority,place,label>> of all signatures, contained ones dropped."""
+    none = "array<struct<start:int,last:int,priority:int,place:int,label:string>>"
     by_keyword: dict[str, list[Column]] = {}
     for rule in signatures():
         by_keyword.setdefault(rule.keyword, []).append(F.struct(*[F.lit(v).alias(k) for k, v in vars(rule).items()]))
@@ -160,9 +168,7 @@ def _detections(text: Column, lowered: Column) -> Column:
     def found(rule: Column) -> Column:
         return F.transform(
             match_spans(text, rule["pattern"]),
-            lambda m: F.struct(
-                m["start"].alias("start"), (-m["end"]).alias("last"), rule["priority"].alias("priority"), rule["label"].alias("label")
-            ),
+            lambda m: F.struct(m["start"], (-m["end"]).alias("last"), rule["priority"], rule["place"], rule["label"]),
         )
 
     def scan(kept: Column, d: Column) -> Column:

@@ -78,6 +78,12 @@ def test_wrapped_names_and_links_are_found(spark):
         "the Common\nPublic License": "cpl",
         "see https://www.mozilla.org/MPL/2.0/": "mpl",
         "see https://www.eclipse.org/legal/epl-2.0/": "epl",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "https://creativecommons.org/licenses/by/4.0/": "cc-by",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit",
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause": "apache,bsd,mit",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "gpl",
+        "SPDX-License-Identifier: ISC\nor MIT": "isc",
     }
     docs = spark.createDataFrame(list(samples.items()), "text string, label string")
     assert {r.text: r.labels for r in scan_licenses(docs).collect()} == samples
