@@ -4,18 +4,25 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Each distinct value is then a protected entity, and the corpus
 tells which words disclose it: a word that stands near an entity, and hardly
 anywhere else in the corpus, carries most of the information content of that
-entity.  Few places are weaker evidence and lower the measure.  The measure is pointwise mutual
-information over the entity's own information content (1 means that the word
-identifies the entity).  Above `remove_at` a word is removed, above
+entity.  The measure is pointwise mutual information over the entity's own
+information content (1 means that the word identifies the entity); few places
+are weaker evidence and lower it.  Above `remove_at` a word is removed, above
 `generalise_at` it is replaced by a general placeholder.
+
+Rare words also stand near an entity by chance.  How many would do so follows
+from how many words of the same frequency the corpus has.  Where that explains
+more than a small share of those found, none of them is taken to disclose
+anything.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, text_or_empty
+from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, text_or_empty, unused_name
 from fleetlens.session import materialize
 from fleetlens.tables import read_table
 
@@ -76,13 +83,8 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & ~w.rlike("[0-9]")))
 
 
-def disclosing_terms(docs: DataFrame, marked: DataFrame, reach: int = 80, least: float = 0.8) -> DataFrame:
-    """(value, term, disclosure): the words that reveal a protected value.
-
-    `docs` is the corpus, `marked` its texts with identifiers and their `spans`.  A term counts for a value if it stands
-    within `reach` characters of it.  Places with the same surroundings count
-    once, so copies of one document add nothing.
-    """
+def _surroundings(marked: DataFrame, reach: int) -> DataFrame:
+    """(value, around): the different texts within `reach` characters of each protected value."""
     near = marked.select("text", F.explode("spans").alias("s"))
     # One character more on each side tells whether the cut goes through a word, which is then left out.
     start = F.greatest(F.lit(0), F.col("s.start") - reach - 1)
@@ -93,31 +95,64 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame, reach: int = 80, least:
         F.when(start > 0, F.regexp_replace(before, f"^{TERM}+", "")).otherwise(before),
         F.when(F.length(after) > reach, F.regexp_replace(after, f"(?<!{TERM}){TERM}+$", "")).otherwise(after),
     )
-    places = near.select(F.col("s.value").alias("value"), F.lower(around).alias("around")).distinct()
+    return near.select(F.col("s.value").alias("value"), F.lower(around).alias("around")).distinct()
+
+
+def _beyond_chance(found: DataFrame, entities: DataFrame, words: DataFrame, false_share: float) -> DataFrame:
+    """The rows of `found` whose kind is more frequent than chance explains.
+
+    A kind is a number of places of the value (`n_value`), of documents with
+    the term (`n_term`) and of places where both meet (`n_both`).  Chance
+    spreads the words of the corpus evenly over all places.
+    """
+    met, occurrences = found.agg(F.sum("n_both")).first()[0] or 0, words.agg(F.sum("n_term")).first()[0] or 1
+    places = entities.agg(F.sum("n_value")).first()[0] or 1
+    meetings = F.col("n_term") * F.col("n_value") * F.lit(met / places / occurrences)
+    # At least n_both of so many expected meetings: the Poisson distribution, with Stirling's formula for the factorial.
+    n = F.col("n_both")
+    chance = F.least(F.lit(1.0), F.exp(n * (1 + F.log(meetings / n))) / F.sqrt(2 * math.pi * n))
+    kinds = (
+        found.groupBy("n_value", "n_term", "n_both")
+        .agg(F.count(F.lit(1)).alias("n_found"))
+        .join(words.groupBy("n_term").agg(F.count(F.lit(1)).alias("n_terms")), "n_term")
+        .join(entities.groupBy("n_value").agg(F.count(F.lit(1)).alias("n_values")), "n_value")
+        .where(F.col("n_terms") * F.col("n_values") * chance <= false_share * F.col("n_found"))
+    )
+    kinds = materialize(found.sparkSession, kinds.select("n_value", "n_term", "n_both"), "telling-frequencies")
+    return found.join(kinds, ["n_value", "n_term", "n_both"], "left_semi")
+
+
+def disclosing_terms(docs: DataFrame, marked: DataFrame, reach: int = 80, least: float = 0.8, false_share: float = 0.1) -> DataFrame:
+    """(value, term, disclosure): the words that reveal a protected value.
+
+    `docs` is the corpus, `marked` its texts with identifiers and their `spans`.  A term counts for a value if it stands
+    within `reach` characters of it.  Places with the same surroundings count
+    once, so copies of one document add nothing.  At most `false_share` of the
+    terms of any frequency are expected to stand there by chance.
+    """
+    spark = docs.sparkSession
+    places = materialize(spark, _surroundings(marked, reach), "entity-places")
     entities = places.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    joint = (
-        places.join(entities, "value")
-        .select("value", "n_value", F.explode(_terms(F.col("around"))).alias("term"))
-        .groupBy("value", "n_value", "term")
+    # Counted before anything is joined, so that each task sends a word once.
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_TERM + "+"))).alias("term"))
+    words = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).where((F.length("term") >= 3) & ~F.col("term").rlike("[0-9]"))
+    words = materialize(spark, words, "word-documents")
+    found = (
+        places.select("value", F.explode(_terms(F.col("around"))).alias("term"))
+        .groupBy("value", "term")
         .agg(F.count(F.lit(1)).alias("n_both"))
         .where(~F.contains(F.lower("value"), F.col("term")))
+        .join(entities, "value")
+        .join(words, "term")
     )
-    joint = materialize(docs.sparkSession, joint, "entity-terms")
-    spread = (
-        docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_TERM + "+"))).alias("term"))
-        .join(joint.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_term"))
-    )
-    total = docs.agg(F.greatest(F.count(F.lit(1)), F.lit(2)).alias("n"))
-    ratio = lambda top, bottom: F.log(top / bottom)
-    information = ratio(F.col("n") + 1, F.col("n_value"))
+    found = materialize(spark, found, "entity-terms")
+    total = max(docs.count(), 2)
+    information = F.log((total + 1) / F.col("n_value"))
     # As if the term had also been seen elsewhere: once for a single common place, less the more there are.
     seen = F.greatest("n_term", "n_both") + 1 / F.col("n_both")
-    mutual = ratio((F.col("n") + 1) * F.col("n_both"), F.col("n_value") * seen)
+    mutual = F.log((total + 1) * F.col("n_both") / (F.col("n_value") * seen))
     return (
-        joint.join(spread, "term")
-        .crossJoin(F.broadcast(total))
+        _beyond_chance(found, entities, words, false_share)
         .select("value", "term", F.least(F.lit(1.0), mutual / information).alias("disclosure"))
         .where(F.col("disclosure") >= least)
     )
@@ -130,7 +165,8 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     disclose an identifier of any text.  In `clean_text` identifiers and
     strongly disclosing words are cut to their kind in brackets and weaker
     ones become `[word]`.  A null text counts as empty.  Rows that repeat an
-    id and a text get the same result.
+    id and a text get the same result.  Other columns stay, whatever their names;
+    input columns `spans` and `clean_text` are replaced.
     """
     spark = docs.sparkSession
     spans = identifier_spans(text_or_empty())
@@ -138,27 +174,28 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     marked = materialize(spark, marked, "identifiers")
     terms = disclosing_terms(docs, marked, least=generalise_at)
     terms = materialize(spark, terms.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
+    key, revealed = unused_name(docs, "text_key"), unused_name(docs, "revealed")
     by_text = (
-        docs.select(F.xxhash64("doc_id", "text").alias("_key"), F.explode(_terms(F.col("text"))).alias("term"))
+        docs.select(F.xxhash64("doc_id", "text").alias(key), F.explode(_terms(F.col("text"))).alias("term"))
         .join(terms, "term")
         .distinct()
-        .groupBy("_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_terms"))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias(revealed))
     )
     # Written first, so that its size is known and decides how the texts are joined.
     by_text = materialize(spark, by_text, "terms-by-text")
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(by_text, "_key", "left")
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(by_text, key, "left")
 
-    pattern = F.concat(F.lit(f"(?iu)(?<!{TERM})(?:"), F.array_join(F.map_keys("_terms"), "|"), F.lit(f")(?!{TERM})"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{TERM})(?:"), F.array_join(F.map_keys(revealed), "|"), F.lit(f")(?!{TERM})"))
     revealing = F.transform(
         match_spans(text_or_empty(), pattern),
         lambda m: F.struct(m["start"], F.lit(len(IDENTIFIERS)).alias("rank"), m["end"], F.lit("term").alias("kind"), m["match"].alias("value")),
     )
     direct = identifier_spans(text_or_empty())
-    both = F.when(F.col("_terms").isNull(), direct).otherwise(F.sort_array(F.concat(direct, revealing.cast(SPAN))))
+    both = F.when(F.col(revealed).isNull(), direct).otherwise(F.sort_array(F.concat(direct, revealing.cast(SPAN))))
 
     def placeholder(span: Column) -> Column:
-        weak = (span["kind"] == "term") & (F.col("_terms")[F.lower(span["value"])] < remove_at)
+        weak = (span["kind"] == "term") & (F.col(revealed)[F.lower(span["value"])] < remove_at)
         return F.when(weak, "[word]").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
     def cut(done: Column, span: Column) -> Column:
@@ -170,7 +207,7 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     clean = F.aggregate(
         "spans", start, cut, lambda done: F.concat(done["text"], F.substring(text_or_empty(), done["at"] + 1, F.length(text_or_empty())))
     )
-    return joined.withColumn("spans", both).withColumn("clean_text", clean).drop("_key", "_terms")
+    return joined.withColumn("spans", both).withColumn("clean_text", clean).drop(key, revealed)
 
 
 def _is(kind: str):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 from collections import Counter
@@ -161,3 +162,16 @@ def test_chat_round_trip_and_best_branch(spark):
     )
     best = {r["rank"]: r for r in format_branches(tree, best=2).collect()}
     assert "good" in best[1].formatted and "thanks" in best[1].formatted and "bad" in best[2].formatted
+
+
+def test_rare_words_near_an_identifier_are_mostly_harmless(spark):
+    # Made-up identities among random words, most of which occur once.
+    rng = random.Random(6)
+    rare = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+    rows = [(k, f"{rare(30)} plain story", None) for k in range(200)]
+    rows += [(200 + k, f"{rare(6)} write to u{k}@mail.example.org {rare(6)}", None) for k in range(30)]
+    rows += [(300 + k, f"{rare(6)} zorblatt, ip 10.20.30.40 {rare(6)}", "kept") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    found = sanitise(docs).collect()
+    assert {s.value for r in found for s in r.spans if s.kind == "term"} == {"zorblatt"}
+    assert {r.text_key for r in found} == {None, "kept"}
