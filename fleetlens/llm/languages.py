@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import unused_name
 from fleetlens.tables import read_table
 
 BITS = 16  # hashed n-grams: 2 ** BITS buckets
@@ -192,11 +193,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found.append((UNKNOWN, 0.0))
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    return (
-        docs.withColumn("_language", predict("text"))
-        .withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")})
-        .drop("_language")
-    )
+    found = unused_name(docs, "found")
+    predicted = docs.withColumn(found, predict("text"))
+    return predicted.withColumns({"lang_pred": F.col(found)["lang"], "lang_score": F.col(found)["score"]}).drop(found)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, term_count, text_or_empty
+from fleetlens.llm.text import NOT_TERM, TERM, let, match_spans, term_count, text_or_empty, unused_name
 from fleetlens.tables import read_table
 
 # In names, a blank stands for any separators and ~ for separators or none.
@@ -210,25 +210,26 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     base = F.when(F.contains(F.lower(text), F.lit("license")), F.array_compact(F.array(*[places(label) for label in BASE])))
     found = let(F.lower(text), lambda lowered: _detections(text, lowered))
-    scanned = docs.withColumns({"n_words": term_count(text), "_base": base, "_found": found})
-    base_labels = F.transform("_base", lambda b: b["label"])
-    all_labels = F.concat(F.coalesce(base_labels, F.array().cast("array<string>")), F.transform("_found", lambda d: d["label"]))
+    names, rules = unused_name(docs, "names"), unused_name(docs, "rules")
+    scanned = docs.withColumns({"n_words": term_count(text), names: base, rules: found})
+    base_labels = F.transform(names, lambda b: b["label"])
+    all_labels = F.concat(F.coalesce(base_labels, F.array().cast("array<string>")), F.transform(rules, lambda d: d["label"]))
     joined = lambda labels: F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
-    best = F.array_min(F.transform("_found", lambda d: d["priority"]))
+    best = F.array_min(F.transform(rules, lambda d: d["priority"]))
     return scanned.withColumns(
         {
-            "n_base": F.coalesce(F.aggregate("_base", F.lit(0).cast("long"), lambda n, b: n + b["n"]), F.lit(0)).cast("long"),
-            "first_word": F.array_min(F.transform("_base", lambda b: b["first"])),
-            "last_word": F.array_max(F.transform("_base", lambda b: b["last"])),
+            "n_base": F.coalesce(F.aggregate(names, F.lit(0).cast("long"), lambda n, b: n + b["n"]), F.lit(0)).cast("long"),
+            "first_word": F.array_min(F.transform(names, lambda b: b["first"])),
+            "last_word": F.array_max(F.transform(names, lambda b: b["last"])),
             "base_labels": joined(base_labels),
             "labels": joined(all_labels),
-            "score": F.when(best == 1, 1.0).when(best == 2, 0.8).when((best == 3) | (F.size("_base") > 0), 0.5).otherwise(0.0),
+            "score": F.when(best == 1, 1.0).when(best == 2, 0.8).when((best == 3) | (F.size(names) > 0), 0.5).otherwise(0.0),
             "detections": F.transform(
-                "_found",
+                rules,
                 lambda d: F.struct(d["start"].alias("start"), (-d["last"]).alias("end"), d["priority"].alias("priority"), d["label"].alias("label")),
             ),
         }
-    ).drop("_base", "_found")
+    ).drop(names, rules)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import BLANK, NOT_BLANK, blank_separated, let, text_or_empty
+from fleetlens.llm.text import BLANK, NOT_BLANK, blank_separated, let, text_or_empty, unused_name
 from fleetlens.tables import read_table
 
 # Phrases that mark a line made mostly of them as site furniture rather than prose.
@@ -113,21 +113,22 @@ def clean_documents(docs: DataFrame, max_removed: float = 0.5) -> DataFrame:
             F.array_join(F.filter(rows, lambda line: ~fails_line_rules(line)), "\n").alias("text"),
         ),
     )
-    counted = docs.withColumns({"_words": words, "_lines": judged}).withColumns(
+    of_words, of_lines = unused_name(docs, "of_words"), unused_name(docs, "of_lines")
+    counted = docs.withColumns({of_words: words, of_lines: judged}).withColumns(
         {
-            "n_words": F.col("_words.n"),
-            "word_chars": F.col("_words.chars"),
+            "n_words": F.col(of_words)["n"],
+            "word_chars": F.col(of_words)["chars"],
             "n_symbols": (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"),
-            "n_dup_lines": F.col("_lines.repeated"),
-            "n_repeat_words": F.col("_words.repeated"),
-            "clean_text": F.col("_lines.text"),
+            "n_dup_lines": F.col(of_lines)["repeated"],
+            "n_repeat_words": F.col(of_words)["repeated"],
+            "clean_text": F.col(of_lines)["text"],
         }
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         counted.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= (1 - max_removed) * F.col("_lines.length")))
-        .drop("_words", "_lines")
+        .withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= (1 - max_removed) * F.col(of_lines)["length"]))
+        .drop(of_words, of_lines)
     )
 
 
