@@ -16,7 +16,7 @@ from fleetlens.llm.languages import UNKNOWN, fit_languages, identify_languages
 from fleetlens.llm.leakage import find_leaks
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.similar import similar_documents
-from fleetlens.llm.text import text_or_empty, word_count
+from fleetlens.llm.text import text_or_empty, unused_name, word_count
 from fleetlens.session import materialize
 from fleetlens.tables import read_table
 
@@ -25,8 +25,8 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is not among `ids`, null ids included."""
-    ids = materialize(docs.sparkSession, ids.select(F.col("doc_id").alias("_id")).distinct(), "dropped-ids")
-    return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
+    ids = materialize(docs.sparkSession, ids.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-ids")
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,16 +56,18 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of `copies` of each."""
+    """The documents that the mix takes, with the number of `copies` of each, in place of any column of that name."""
     mixed = mix_sources(docs).where("copies > 0")
     # Rows that agree in these columns are taken equally often.
-    taken = mixed.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies").distinct()
+    taken = mixed.select("doc_id", "source", "size", "copies").distinct()
+    taken = taken.toDF(*[unused_name(docs, f"taken_{name}") for name in taken.columns])
+    taken_id, taken_source, taken_size, copies = [taken[name] for name in taken.columns]
     same = (
-        docs["doc_id"].eqNullSafe(F.col("_id"))
-        & docs["source"].eqNullSafe(F.col("_source"))
-        & (word_count(text_or_empty(docs["text"])) == F.col("_size"))
+        docs["doc_id"].eqNullSafe(taken_id)
+        & docs["source"].eqNullSafe(taken_source)
+        & (word_count(text_or_empty(docs["text"])) == taken_size)
     )
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], "copies")
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns if c.lower() != "copies"], copies.alias("copies"))
 
 
 STAGES = [
