@@ -8,7 +8,7 @@ keyed by (report_date, vehicle_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money_sum, ratio_half_up, round_money
@@ -110,3 +110,25 @@ def reconcile(lake: DataFrame, costs: DataFrame, days: DataFrame) -> DataFrame:
     joined = cost_revenue_join(day_costs, vehicle_trip_earnings(day_lake))
     with_zone = attach_main_zone(joined, dominant_zone(day_lake))
     return profit_metrics(with_zone).select(*PROFIT_COLUMNS)
+
+
+def loss_streaks(reconciled: DataFrame) -> DataFrame:
+    """One row per longest run of successive loss-making days of a vehicle.
+
+    Days without a row don't break a run, days without a loss do.  A run is
+    ongoing if it holds the vehicle's latest row.  The window holds one row
+    per day of a vehicle.
+    """
+    vehicle = Window.partitionBy("vehicle_id")
+    numbered = reconciled.select(
+        "vehicle_id", "report_date", "profit", "is_unprofitable",
+        F.count_if(~F.col("is_unprofitable")).over(vehicle.orderBy("report_date")).alias("run"),
+        F.max("report_date").over(vehicle).alias("latest"),
+    )
+    return numbered.where("is_unprofitable").groupBy("vehicle_id", "run").agg(
+        F.min("report_date").alias("first_day"),
+        F.max("report_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        (-F.sum("profit")).cast("decimal(14,2)").alias("loss"),
+        (F.max("report_date") == F.max("latest")).alias("ongoing"),
+    ).drop("run")

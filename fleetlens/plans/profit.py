@@ -139,6 +139,11 @@ def vehicle_idle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return vw.vehicle_idle_cost(inputs.reconciliation(spark, data_dir), episodes)
 
 
+def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of loss-making days of each vehicle, to see which vehicles are becoming unprofitable."""
+    return pf.loss_streaks(inputs.reconciliation(spark, data_dir))
+
+
 def zone_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return vw.zone_profit_share(inputs.reconciliation(spark, data_dir))
 
@@ -256,6 +261,15 @@ SELECT r.report_date, r.vehicle_id, coalesce(p.n, 0) AS idle_episodes, coalesce(
        coalesce(p.long_n, 0) AS long_idle_episodes, r.trips, r.earnings, r.total_cost, r.profit, r.is_unprofitable
 FROM reconciled r LEFT JOIN per_day p USING (report_date, vehicle_id)""")
 
+LOSS_STREAKS_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
+SELECT vehicle_id, min(report_date) AS first_day, max(report_date) AS last_day, count(*) AS days,
+       CAST(-sum(profit) AS DECIMAL(14, 2)) AS loss, max(report_date) = max(latest) AS ongoing
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY report_date)
+                - row_number() OVER (PARTITION BY vehicle_id, is_unprofitable ORDER BY report_date) AS island,
+             max(report_date) OVER (PARTITION BY vehicle_id) AS latest
+      FROM reconciled)
+WHERE is_unprofitable GROUP BY vehicle_id, island""")
+
 LOSS_BY_MAIN_ZONE_SQL = with_ctes(READINGS_CTE, EXPENSE_CTE, RECONCILIATION_CTE, body="""
 SELECT report_date, main_zone, count(*) AS vehicles, sum(profit) AS loss, min(profit) AS worst
 FROM reconciled WHERE is_unprofitable GROUP BY report_date, main_zone""")
