@@ -40,23 +40,31 @@ def branches(messages: DataFrame) -> DataFrame:
     """(tree, leaf, node, up): every message of every root-to-leaf path, `up` steps above its leaf.
 
     `messages` has tree, node and parent; a parent that is null or not in the
-    tree marks a root.
+    tree marks a root.  Messages that answer each other in a circle, and all
+    that answer them, have no root and are on no path.
     """
     spark = messages.sparkSession
     nodes = messages.select("tree", "node")
     links = messages.select("tree", "node", F.col("parent").alias("above")).join(
         nodes.withColumnRenamed("node", "above"), ["tree", "above"], "left_semi"
     )
-    jumps = []
+    jumps, n_links, rootless = [], 0, None
     while True:
         links = materialize(spark, links.select("tree", "node", "above"), "jumps")
         if links.isEmpty():
             break
+        if jumps and 1 << len(jumps) > n_links:  # more steps up than there are replies
+            rootless = links.select("tree", "node")
+            break
         jumps.append(links)
+        n_links = n_links or links.count()
         further = links.select("tree", F.col("node").alias("above"), F.col("above").alias("top"))
         links = links.join(further, ["tree", "above"]).select("tree", "node", F.col("top").alias("above"))
     parents = jumps[0].select("tree", F.col("above").alias("node")) if jumps else nodes.limit(0)
-    paths = nodes.join(parents, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up"))
+    leaves = nodes.join(parents, ["tree", "node"], "left_anti")
+    if rootless is not None:
+        leaves = leaves.join(rootless, ["tree", "node"], "left_anti")
+    paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up"))
     for k in reversed(range(len(jumps))):
         higher = paths.join(jumps[k], ["tree", "node"]).select("tree", "leaf", F.col("above").alias("node"), (F.col("up") + (1 << k)).alias("up"))
         paths = materialize(spark, paths.unionByName(higher), "paths")

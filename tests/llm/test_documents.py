@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm.chats import escape, escape_role, format_branches, linear_threads, parse_formatted, unescape, unescape_role
+from fleetlens.llm.chats import branches, escape, escape_role, format_branches, linear_threads, parse_formatted, unescape, unescape_role
 from fleetlens.llm.disclosure import sanitise
 from fleetlens.llm.languages import fit_languages, identify_languages
 from fleetlens.llm.licenses import SENTENCES, scan_licenses
@@ -175,3 +175,10 @@ def test_rare_words_near_an_identifier_are_mostly_harmless(spark):
     found = sanitise(docs).collect()
     assert {s.value for r in found for s in r.spans if s.kind == "term"} == {"zorblatt"}
     assert {r.text_key for r in found} == {None, "kept"}
+
+
+def test_replies_in_a_circle_are_on_no_path(spark):
+    # Made-up replies: a chain, a circle of two with an answer to it, and a message that answers itself.
+    links = [(1, 1, None), (1, 2, 1), (1, 3, 2), (2, 1, 2), (2, 2, 1), (2, 3, 2), (2, 4, None), (3, 1, 1)]
+    found = branches(spark.createDataFrame(links, "tree long, node long, parent long")).collect()
+    assert sorted((r.tree, r.leaf, r.node, r.up) for r in found) == [(1, 3, 1, 2), (1, 3, 2, 1), (1, 3, 3, 0), (2, 4, 4, 0)]
