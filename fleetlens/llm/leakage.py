@@ -2,31 +2,33 @@
 
 The corpus is indexed in segments of whole documents: for every word, the
 places where it stands.  Benchmark texts are cut into windows of consecutive
-words.  Each segment looks a window up from its rarest words: their places,
+words.  A segment looks a window up from its rarest words: their places,
 moved back by the word's offset in the window, are the candidate starts, and
 the other words' places confirm or refute them.  All words in place is an
 exact match; up to two words off, for a full window, is a near match.
+
+A segment is searched by the task that indexed it and then dropped, so a task
+holds one segment at a time however large the corpus is, and nothing is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.session import materialize
 from fleetlens.tables import read_table
 
 WINDOW = 10
 MISSES = 2  # words of a full window that a near match may lack
 SEGMENT_WORDS = 500_000
-QUERY_ITEMS = 20_000  # benchmark texts that are looked up at once
+WINDOWS_AT_ONCE = 200_000
+PLACES_AT_ONCE = 500_000  # candidate starts that are checked at once
 
 # Upper-case letters become lower-case, digits, letters and all bytes beyond ASCII stay, the rest separates words.
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -36,93 +38,97 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_BYTES).split()
 
 
-def index_corpus(docs: DataFrame) -> DataFrame:
-    """One row per segment: its documents in order, their first places, all words and the words' places.
+@dataclass(frozen=True)
+class Segment:
+    """Whole documents with the places of their words.
 
     Places run through the segment with a gap of one window between
-    documents, so no window spans two of them.  `ends[i]` is where the
-    places of word i end in `places`.
+    documents, so no window spans two of them.  `places[ends[i - 1]:ends[i]]`
+    is where word i of `numbers` stands.
     """
-    id_type = docs.schema["doc_id"].dataType
-    schema = T.StructType(
-        [
-            T.StructField("segment", T.StringType()),
-            T.StructField("doc_ids", T.ArrayType(id_type)),
-            T.StructField("starts", T.ArrayType(T.IntegerType())),
-            T.StructField("lengths", T.ArrayType(T.IntegerType())),
-            T.StructField("words", T.ArrayType(T.BinaryType())),
-            T.StructField("ends", T.ArrayType(T.IntegerType())),
-            T.StructField("places", T.ArrayType(T.IntegerType())),
-        ]
-    )
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        doc_type = None
-
-        def segment(ids: list, lengths: list[int], codes: list[np.ndarray], numbers: dict[bytes, int]) -> pa.RecordBatch:
-            sizes = np.array(lengths, np.int64)
-            starts = np.concatenate([[0], np.cumsum(sizes + WINDOW)[:-1]])
-            word = np.concatenate(codes)
-            place = np.arange(len(word)) + np.repeat(np.arange(len(ids)) * WINDOW, sizes)
-            order = np.argsort(word, kind="stable")
-            ends = np.cumsum(np.bincount(word, minlength=len(numbers)))
-            columns = [
-                pa.array([f"{part}-{number}"]),
-                pa.ListArray.from_arrays([0, len(ids)], pa.array(ids, doc_type)),
-                *[pa.ListArray.from_arrays([0, len(v)], pa.array(v.astype(np.int32))) for v in (starts, sizes)],
-                pa.ListArray.from_arrays([0, len(numbers)], pa.array(list(numbers), pa.binary())),
-                *[pa.ListArray.from_arrays([0, len(v)], pa.array(v.astype(np.int32))) for v in (ends, place[order])],
-            ]
-            return pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-        ids, lengths, codes, numbers, held = [], [], [], {}, 0
-        for batch in batches:
-            doc_type = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = words_of(text.as_py())
-                codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
-                ids.append(doc_id)
-                lengths.append(len(words))
-                held += len(words) + WINDOW
-                if held >= SEGMENT_WORDS:
-                    yield segment(ids, lengths, codes, numbers)
-                    ids, lengths, codes, numbers, held, number = [], [], [], {}, 0, number + 1
-        if ids:
-            yield segment(ids, lengths, codes, numbers)
-
-    return docs.select("doc_id", "text").mapInArrow(build, schema)
-
-
-def query_windows(items: list[tuple[str, str | None]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Windows as rows of word numbers (-1 beyond a short text), the item of each window, and the words."""
+    doc_ids: list
+    starts: np.ndarray
+    lengths: np.ndarray
+    numbers: dict[bytes, int]
+    ends: np.ndarray
+    places: np.ndarray
+
+
+def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
+    """Indexes rows of (doc_id, text) in segments of bounded size, or of one document where that is longer."""
+
+    def indexed() -> Segment:
+        sizes = np.array(lengths, np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes + WINDOW)[:-1]])
+        word = np.concatenate(codes)
+        place = np.arange(len(word)) + np.repeat(np.arange(len(ids)) * WINDOW, sizes)
+        ends = np.cumsum(np.bincount(word, minlength=len(numbers)))
+        return Segment(ids, starts, sizes, numbers, ends, place[np.argsort(word, kind="stable")])
+
+    ids, lengths, codes, numbers, held = [], [], [], {}, 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            words = words_of(text.as_py())
+            codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
+            ids.append(doc_id.as_py())
+            lengths.append(len(words))
+            held += len(words) + WINDOW
+            if held >= SEGMENT_WORDS:
+                yield indexed()
+                ids, lengths, codes, numbers, held = [], [], [], {}, 0
+    if ids:
+        yield indexed()
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The windows of all benchmark texts.
+
+    `codes` has the texts one after another as numbers of `words`, those
+    shorter than a window filled up with -1.  Window i begins at `starts[i]` and
+    belongs to item `owners[i]` of the sorted `names`.
+    """
+
+    names: list[str]
+    words: list[bytes]
+    codes: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(windows as rows of word numbers, their items), a bounded number at a time."""
+        if len(self.starts):
+            every = np.lib.stride_tricks.sliding_window_view(self.codes, WINDOW)
+            for at in range(0, len(self.starts), WINDOWS_AT_ONCE):
+                yield every[self.starts[at : at + WINDOWS_AT_ONCE]], self.owners[at : at + WINDOWS_AT_ONCE]
+
+
+def query_windows(items: list[tuple[str, str | None]]) -> Windows:
+    """The windows of (item_id, text) rows; ids that repeat are one item."""
+    names = sorted({item_id for item_id, _ in items})
+    item = {name: k for k, name in enumerate(names)}
     numbers: dict[bytes, int] = {}
-    rows, owners = [], []
-    for k, (_, text) in enumerate(items):
-        codes = [numbers.setdefault(w, len(numbers)) for w in words_of(text)]
-        if codes:
-            padded = np.array(codes + [-1] * (WINDOW - len(codes)))
-            found = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
-            rows.append(found)
-            owners.append(np.full(len(found), k))
-    if not rows:
-        return np.zeros((0, WINDOW), int), np.zeros(0, int), []
-    return np.concatenate(rows), np.concatenate(owners), list(numbers)
+    codes, starts, owners, end = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for name, text in items:
+        words = words_of(text)
+        if words:
+            found = [numbers.setdefault(w, len(numbers)) for w in words] + [-1] * (WINDOW - len(words))
+            codes.append(np.array(found, np.int32))
+            starts.append(np.arange(end, end + len(found) - WINDOW + 1))
+            owners.append(np.full(len(starts[-1]), item[name]))
+            end += len(found)
+    return Windows(names, list(numbers), *(np.concatenate(x) for x in (codes, starts, owners)))
 
 
 def _search(
-    windows: np.ndarray, words: list[bytes], known: pa.Array, ends: np.ndarray, places: np.ndarray, size: int
+    windows: np.ndarray, first: np.ndarray, count: np.ndarray, places: np.ndarray, word_at: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(window, start, misses) of every exact and near match in one segment that has words."""
-    number = pc.index_in(pa.array(words, pa.binary()), value_set=known).to_numpy(zero_copy_only=False)
-    there = ~np.isnan(number.astype(float))
-    row = np.where(there, number, 0).astype(np.int64)
-    first = np.where(there, np.where(row > 0, ends[row - 1], 0), 0)
-    count = np.where(there, ends[row] - first, 0)
-    word_at = np.full(size + 2 * WINDOW, -2, np.int64)  # the query's words by place, -2 for all others
-    for w in np.flatnonzero(count):
-        word_at[places[first[w] : first[w] + count[w]]] = w
+    """(window, start, misses) of every exact and near match in one segment; a match may come several times.
 
+    Word w of the benchmark stands at `count[w]` places from `places[first[w]]` on,
+    and `word_at` has the benchmark's words by place.
+    """
     used = windows >= 0
     counts = np.where(used, count[windows], np.iinfo(np.int64).max)
     lengths = used.sum(axis=1)
@@ -132,7 +138,8 @@ def _search(
         hits = np.take_along_axis(counts, offset[:, None], 1)[:, 0]
         # A short text has exact matches only, and its rarest word finds them all.
         at = np.flatnonzero((hits > 0) & ((lengths == WINDOW) | (rank == 0)) & (hits < np.iinfo(np.int64).max))
-        for some in np.array_split(at, 1 + hits[at].sum() // 2_000_000):
+        total = np.cumsum(hits[at])
+        for some in np.split(at, np.searchsorted(total, np.arange(PLACES_AT_ONCE, total[-1], PLACES_AT_ONCE)) if len(at) else []):
             n = hits[some]
             window = np.repeat(some, n)
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -147,45 +154,32 @@ def _search(
             yield window, start, misses
 
 
-def _lookup(index: DataFrame, items: list[tuple[str, str | None]]) -> DataFrame:
-    """(segment, number, item_id, exact, near): the places in a document that an item's windows cover."""
-    windows, owner, words = query_windows(items)
-    names = [item_id for item_id, _ in items]
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k] for name in ("segment", "starts", "lengths", "words", "ends", "places")}
-                if not len(row["words"].values):
-                    continue
-                starts, lengths, ends, places = (row[c].values.to_numpy().astype(np.int64) for c in ("starts", "lengths", "ends", "places"))
-                found = list(_search(windows, words, row["words"].values, ends, places, int(starts[-1] + lengths[-1])))
-                window, start, misses = (np.concatenate(x) for x in zip(*found))
-                doc = np.searchsorted(starts, start, "right") - 1
-                inside = start + (windows[window] >= 0).sum(axis=1) <= starts[doc] + lengths[doc]
-                window, start, misses, doc = (x[inside] for x in (window, start, misses, doc))
-                order = np.lexsort((owner[window], doc))
-                window, start, misses, doc = (x[order] for x in (window, start, misses, doc))
-                item = owner[window]
-                cuts = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(item, prepend=-1))
-                out = []
-                for a, b in zip(cuts, np.append(cuts[1:], len(doc))):
-                    covered = [
-                        np.unique((start[a:b][pick][:, None] - starts[doc[a]] + np.arange(WINDOW))[windows[window[a:b][pick]] >= 0])
-                        for pick in (misses[a:b] == 0, misses[a:b] > 0)
-                    ]
-                    out.append((row["segment"].as_py(), int(doc[a]), names[item[a]], *covered))
-                if out:
-                    columns = list(zip(*out))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(columns[0]), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.string())]
-                        + [pa.array(c, pa.list_(pa.int32())) for c in columns[3:]],
-                        names=["segment", "number", "item_id", "exact", "near"],
-                    )
-
-    return index.select("segment", "starts", "lengths", "words", "ends", "places").mapInArrow(
-        find, "segment string, number int, item_id string, exact array<int>, near array<int>"
-    )
+def find_windows(segment: Segment, asked: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words inside exact matches by document, and the sorted (document, item) pairs with exact and with near matches."""
+    starts, lengths, ends = segment.starts, segment.lengths, segment.ends
+    row = np.fromiter((segment.numbers.get(w, -1) for w in asked.words), np.int64, len(asked.words))
+    first, count = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64)
+    there = np.flatnonzero(row >= 0)
+    count[there] = np.diff(ends, prepend=0)[row[there]] if len(there) else 0
+    first[there] = ends[row[there]] - count[there] if len(there) else 0
+    size = int(starts[-1] + lengths[-1])
+    word_at = np.full(size + 2 * WINDOW, -2, np.int64)  # -2 for words that the benchmark doesn't have
+    for w in there:
+        word_at[segment.places[first[w] : first[w] + count[w]]] = w
+
+    covered = np.zeros(size + WINDOW, bool)
+    pairs: tuple[list, list] = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
+    for windows, owner in asked.blocks() if len(there) else ():
+        for window, start, misses in _search(windows, first, count, segment.places, word_at):
+            used = windows[window] >= 0
+            doc = np.searchsorted(starts, start, "right") - 1
+            inside = start + used.sum(axis=1) <= starts[doc] + lengths[doc]
+            exact = inside & (misses == 0)
+            covered[(start[exact, None] + np.arange(WINDOW))[used[exact]]] = True
+            for found, kind in zip(pairs, (exact, inside & (misses > 0))):
+                found.append(np.unique(doc[kind] * len(asked.names) + owner[window[kind]]))
+    before = np.concatenate([[0], np.cumsum(covered)])
+    return before[starts + lengths] - before[starts], *(np.unique(np.concatenate(found)) for found in pairs)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -194,38 +188,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `benchmark` has `item_id` and `text`.  `n_hit` counts words inside exact
     matches of any window of ten words, or of a whole shorter text; `items`
     and `near_items` are the sorted ids, as text, with exact and with near
-    matches.  Benchmark texts are looked up in blocks of bounded size.  Null
-    texts have no words and match nothing; repeated rows are searched each
-    on their own, repeated items count once.
+    matches.  The benchmark's words are sent to every task, which looks them up
+    in blocks of bounded size.  Null texts have no words and match nothing;
+    repeated rows are searched each on their own, repeated items count once.
     """
-    spark = docs.sparkSession
-    index = materialize(spark, index_corpus(docs), "word-index")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
-    blocks = -(-items.count() // QUERY_ITEMS)
-    found = None
-    for k in range(max(blocks, 1)):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == k)
-        hits = _lookup(index, [(row.item_id, row.text) for row in block.toLocalIterator()])
-        found = hits if found is None else found.unionByName(hits)
-
-    def ids(places: str) -> Column:
-        return F.array_sort(F.array_compact(F.collect_set(F.when(F.size(places) > 0, F.coalesce("item_id", F.lit(""))))))
-
-    by_doc = found.groupBy("segment", "number").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("exact")))).cast("long").alias("n_hit"),
-        ids("exact").alias("items"),
-        ids("near").alias("near_items"),
-    )
-    rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("number", "d"))
-    none = F.array().cast("array<string>")
-    return rows.join(by_doc, ["segment", "number"], "left").select(
-        F.col("d.doc_ids").alias("doc_id"),
-        F.col("d.lengths").cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", none).alias("items"),
-        F.coalesce("near_items", none).alias("near_items"),
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").where(F.col("text").isNotNull())
+    asked = query_windows([tuple(row) for row in items.toLocalIterator()])
+    schema = T.StructType(
+        [
+            T.StructField("doc_id", docs.schema["doc_id"].dataType),
+            T.StructField("n_words", T.LongType()),
+            T.StructField("n_hit", T.LongType()),
+            T.StructField("items", T.ArrayType(T.StringType())),
+            T.StructField("near_items", T.ArrayType(T.StringType())),
+        ]
     )
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(asked.names, pa.string())
+        id_type = None
+
+        def typed() -> Iterator[pa.RecordBatch]:
+            nonlocal id_type
+            for batch in batches:
+                id_type = batch.schema.field(0).type
+                yield batch
+
+        for segment in segments(typed()):
+            n_hit, *pairs = find_windows(segment, asked)
+            columns = [pa.array(segment.doc_ids, id_type), pa.array(segment.lengths), pa.array(n_hit.astype(np.int64))]
+            for found in pairs:
+                doc, item = np.divmod(found, max(len(names), 1))
+                cuts = np.searchsorted(doc, np.arange(len(segment.doc_ids) + 1)).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(cuts), names.take(pa.array(item))))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(search, schema)
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark texts found in every document."""

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+
+import pyarrow as pa
 
 from corpus_pipeline import mixed_sources
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
-from fleetlens.llm.leakage import find_leaks
+from fleetlens.llm.leakage import SEGMENT_WORDS, find_leaks, segments
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.similar import similar_documents
+from fleetlens.session import ensure_checkpoint_dir
 
 
 def _words(rng: random.Random, n: int) -> list[str]:
@@ -103,6 +107,27 @@ def test_leaks_in_documents_without_words(spark):
     assert find_leaks(docs.limit(0), items).collect() == []
 
 
+def test_leaks_are_found_without_storing_an_index(spark):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('word ', id, ' of many') AS text").coalesce(1)
+    items = spark.createDataFrame([(1, "word 7 of many"), (2, "8 of")], "item_id long, text string")
+    assert {r.doc_id: r["items"] for r in find_leaks(docs, items).where("n_hit > 0").collect()} == {7: ["1"], 8: ["2"]}
+    assert set(folder.iterdir()) == before
+
+
+def test_corpus_is_indexed_one_segment_at_a_time():
+    taken = []
+
+    def batches():
+        for k in range(20):
+            taken.append(k)
+            yield pa.RecordBatch.from_pydict({"doc_id": [k], "text": ["word " * (SEGMENT_WORDS // 2)]})
+
+    first = next(segments(batches()))
+    assert (first.doc_ids, taken) == ([0, 1], [0, 1])
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(4)
     rows = [(k, "w " * rng.randint(0, 30), ("a", "b", "c", None)[k % 4]) for k in range(1200)]
