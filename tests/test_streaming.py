@@ -22,10 +22,11 @@ from fleetlens.schemas import LAKE_COLUMNS, STATE_COLUMNS
 from fleetlens.sources.alert_table import AlertTable
 from fleetlens.sources.broker import file_messages
 from fleetlens.sources.lake import read_lake
+from fleetlens.streaming.carry import Carried
 from fleetlens.streaming.fanout import start_ingest
 from fleetlens.streaming.heartbeats import read_heartbeats
 from fleetlens.streaming.lake_ingest import start_lake_ingest
-from fleetlens.streaming.offsets import BLOCK, join_runs, not_in_runs, offset_runs
+from fleetlens.streaming.offsets import BLOCK, RUN_SCHEMA, join_runs, not_in_runs, offset_runs
 from fleetlens.streaming.vehicle_state import start_vehicle_state, state_table
 from fleetlens.streaming.zone_metrics import correct_zone_metrics, read_zone_metrics, start_zone_metrics
 
@@ -81,6 +82,14 @@ def test_offset_runs(spark):
     assert sorted(map(tuple, new.collect())) == [(0, 5), (0, BLOCK + 4), (2, 0)]
 
 
+def test_offsets_are_looked_up_without_moving_messages_to_few_tasks(spark, tmp_path):
+    # Made-up offsets of one busy partition: the first batch has no record to compare with, a later one compares block by block.
+    messages = spark.range(1 << 20).selectExpr("0 AS topic_partition", "id AS log_offset", "'text' AS payload")
+    new = not_in_runs(messages, Carried(spark, str(tmp_path), RUN_SCHEMA).before(0))
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString() and new.count() == 1 << 20
+    assert BLOCK <= 1 << 17
+
+
 def test_lake_takes_every_message_once(spark, landing, table):
     lake, progress, beats = (f"{landing.root}/{x}" for x in ("lake", "progress", "beats"))
 
