@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.decode import distinct_messages
+from ..operators.decode import distinct_messages, spread_messages
 from ..schemas import MESSAGE_SCHEMA
 from .batches import start_message_job
 
@@ -16,7 +16,7 @@ def start_message_log(
     """Keeps every message that arrives, unparsed, for jobs that have to read the stream again."""
 
     def work(batch: DataFrame, batch_id: int) -> None:
-        distinct_messages(batch).select(*MESSAGE_SCHEMA.names).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        distinct_messages(spread_messages(batch)).select(*MESSAGE_SCHEMA.names).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return start_message_job(spark, messages, checkpoint, work, trigger, available_now)
 

@@ -15,7 +15,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import decode
 from fleetlens.operators import microbatch as mb
+from fleetlens.operators.decode import distinct_messages
 from fleetlens.operators.lake import lake_rows, tagged_readings
 from fleetlens.plans.streams import BATCH_HEARTBEAT_SQL, STREAM_ZONE_METRICS_SQL
 from fleetlens.schemas import LAKE_COLUMNS, STATE_COLUMNS
@@ -90,6 +92,13 @@ def test_offsets_are_looked_up_without_moving_messages_to_few_tasks(spark, tmp_p
     assert BLOCK <= 1 << 17
 
 
+def test_messages_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(decode, "MESSAGES_PER_TASK", 100)
+    messages = spark.range(3000).selectExpr("id % 2 AS topic_partition", "id % 1500 AS log_offset", "'text' AS payload")
+    parts = distinct_messages(decode.spread_messages(messages)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 1500 and max(r["count"] for r in parts) < 150
+
+
 def test_lake_takes_every_message_once(spark, landing, table):
     lake, progress, beats = (f"{landing.root}/{x}" for x in ("lake", "progress", "beats"))
 
