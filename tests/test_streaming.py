@@ -99,6 +99,12 @@ def test_messages_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
     assert sum(r["count"] for r in parts) == 1500 and max(r["count"] for r in parts) < 150
 
 
+def test_payloads_are_parsed_once(spark):
+    messages = spark.createDataFrame([(0, 1, "{}")], "topic_partition int, log_offset long, payload string")
+    plan = decode.decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_lake_takes_every_message_once(spark, landing, table):
     lake, progress, beats = (f"{landing.root}/{x}" for x in ("lake", "progress", "beats"))
 
