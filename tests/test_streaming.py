@@ -24,6 +24,7 @@ from fleetlens.schemas import LAKE_COLUMNS, STATE_COLUMNS
 from fleetlens.sources.alert_table import AlertTable
 from fleetlens.sources.broker import file_messages
 from fleetlens.sources.lake import read_lake
+from fleetlens.streaming.batches import start_message_job
 from fleetlens.streaming.carry import Carried
 from fleetlens.streaming.fanout import start_ingest
 from fleetlens.streaming.heartbeats import read_heartbeats
@@ -184,3 +185,16 @@ def test_one_stream_feeds_all_tables(spark, landing, table):
     assert {r.component for r in read_heartbeats(spark, f"{landing.root}/heartbeats").collect()} == {
         "speed_layer_raw", "speed_layer_state", "speed_layer_metrics"
     }
+
+
+def test_batches_are_not_kept_in_memory(spark, landing):
+    landing.land_spans(0, 2)
+    kept = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before, seen = kept(), []
+
+    def work(batch, batch_id):
+        seen.append((batch.count(), kept() - before))
+
+    start_message_job(spark, landing.messages(spark), f"{landing.root}/plain", work, available_now=True).awaitTermination()
+    assert [size for _, size in seen] == [0, 0]
+    assert all(rows > 0 for rows, _ in seen)
