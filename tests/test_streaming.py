@@ -198,3 +198,9 @@ def test_batches_are_not_kept_in_memory(spark, landing):
     start_message_job(spark, landing.messages(spark), f"{landing.root}/plain", work, available_now=True).awaitTermination()
     assert [size for _, size in seen] == [0, 0]
     assert all(rows > 0 for rows, _ in seen)
+
+
+def test_parts_of_a_large_message_table_stay_small(spark):
+    messages = spark.range(3_000_000).select((F.col("id") % 8).cast("int").alias("topic_partition"), F.col("id").alias("log_offset"))
+    parts = decode.spread_messages(messages).groupBy(F.spark_partition_id()).count()
+    assert parts.agg(F.max("count")).first()[0] < 300_000
