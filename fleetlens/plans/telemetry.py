@@ -111,7 +111,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     hour = interval_index(F.col("broker_time"), MICROS_PER_HOUR)
     readings = inputs.tagged(spark, data_dir).withColumn("load", F.concat(F.lit("hour-"), hour))
     hourly = lake_rows(readings, "load")
-    hourly.repartition("load").write.partitionBy("event_date", "load").parquet(path)
+    hourly.hint("rebalance", "load").write.partitionBy("event_date", "load").parquet(path)
     return pack_lake(spark, path)
 
 

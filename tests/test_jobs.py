@@ -117,3 +117,13 @@ def test_packing_keeps_every_row(spark, sf0001):
     os.rename(f"{path}/_replaced/{run}/list", f"{path}/_packing/{run}/replaced")
     pack_lake(spark, path)
     assert canon_rows(read_lake(spark, path).collect()) == want and {r.file for r in lake_files(spark, path).collect()} == files
+
+
+def test_packing_writes_each_merged_file_in_a_task_of_its_own(spark, sf0001, tmp_path):
+    path = str(tmp_path / "lake")
+    hour = F.concat(F.lit("hour-"), F.hour("event_time"))
+    inputs.lake(spark, sf0001).withColumn("load", hour).repartition("load").write.partitionBy("event_date", "load").parquet(path)
+    packed = pack_lake(spark, path).count()
+    merged = [os.path.basename(r.file) for r in lake_files(spark, path).collect() if r.load.startswith("packed-")]
+    # The name of a file begins with the number of the task that wrote it.
+    assert len({name[: len("part-00000")] for name in merged}) == len(merged) == packed > 1
