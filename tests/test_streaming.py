@@ -106,6 +106,13 @@ def test_payloads_are_parsed_once(spark):
     assert plan.count("from_json") == 1
 
 
+def test_event_times_are_parsed_once(spark):
+    rows = [("2025-09-03T10:00:00",), ("2025-09-31T10:00:00",), (None,)]
+    events = decode.parse_event_time(spark.createDataFrame(rows, "timestamp string"))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") == 1
+    assert events.columns == ["event_time"] and events.count() == 1
+
+
 def test_lake_takes_every_message_once(spark, landing, table):
     lake, progress, beats = (f"{landing.root}/{x}" for x in ("lake", "progress", "beats"))
 
