@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.leakage import _BYTES
-from fleetlens.session import materialize
+from fleetlens.session import materialize, working_table
 from fleetlens.tables import read_table
 
 SHINGLE = 5
@@ -119,12 +120,12 @@ def chosen_buckets(classes: DataFrame, runs: int) -> DataFrame:
     start = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda run: _next_paths(F.xxhash64(run)))))
     members, done = classes.select("node", start.alias("bucket")), None
     for depth in range(1, DEPTH + 1):
-        members = materialize(spark, members, "paths")
-        sizes = members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")
-        )
-        sizes = sizes.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")).drop("who")
-        shared = materialize(spark, members.join(sizes, "bucket"), "buckets")
+        with working_table(spark, members, "paths") as paths:
+            sizes = paths.groupBy("bucket").agg(
+                F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")
+            )
+            sizes = sizes.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")).drop("who")
+            shared = materialize(spark, paths.join(sizes, "bucket"), "buckets")
         small = shared if depth == DEPTH else shared.where(F.col("size") <= BUCKET)
         done = small if done is None else done.unionByName(small)
         large = shared.where(F.col("size") > BUCKET)
@@ -213,53 +214,54 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float =
                 names=["doc_id", "key", "check", "tokens"],
             )
 
-    marked = materialize(
-        spark, id_and_text.mapInArrow(prints, "doc_id long, key long, check long, tokens array<int>"), "fingerprints"
-    )
-    classes = (
-        marked.where(F.col("key").isNotNull())
-        .groupBy("key", "check")
-        .agg(F.coalesce(F.min("doc_id"), F.first("key")).alias("node"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
-    )
-    classes = materialize(spark, classes, "classes")
-    buckets = chosen_buckets(classes.select("node", "tokens"), runs_for(recall, similarity))
-
-    of_node = buckets.groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("met"))
-    of_node = materialize(spark, of_node.join(classes.drop("tokens"), "node"), "members")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(shingles(word_hashes(text.as_py())) >> np.uint64(32)).astype(np.uint32).view(np.int32) for text in batch.column(0)]
-            found = [np.unique(s) for s in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.list_(pa.int32()))], names=[*batch.schema.names[1:], "shingles"])
-
-    texts = id_and_text.withColumnRenamed("doc_id", "node").join(of_node, "node").dropDuplicates(["node"])
-    member_sets = texts.select("text", "node", "copies", "met").mapInArrow(
-        sets, "node long, copies long, met array<struct<bucket:long,size:long>>, shingles array<int>"
-    )
-    met = member_sets.select(
-        "node", "copies", "shingles", F.sort_array(F.col("met.bucket")).alias("buckets"), F.explode("met").alias("m")
-    )
-    blocks = F.ceil(F.col("m.size") / BUCKET).cast("int")
-    met = met.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node", "m.bucket"), F.col("blocks")).cast("int"))
-    # Every two blocks of a large bucket meet in one task.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = met.select("node", "copies", "shingles", "buckets", "m.bucket", "block", other.alias("other")).select(
-        "node", "copies", "shingles", "buckets", "bucket", "block",
-        F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-    )
-    compared = tasks.groupBy("bucket", "left", "right").applyInArrow(_compare(similarity), "node long, links long, root long")
-    compared = materialize(spark, compared, "compared")
-
-    groups = connected_components(compared.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = compared.groupBy("node").agg(F.sum("links").alias("links"))
-    of_class = classes.drop("tokens").join(links, "node", "left").join(groups, "node", "left")
-    return marked.drop("tokens").join(of_class, ["key", "check"], "left").select(
-        "doc_id",
-        F.coalesce("component", "node", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        (F.coalesce("copies", F.lit(1)) - 1).alias("n_copies"),
-    )
+    with ExitStack() as used:
+        keep = lambda df, name: used.enter_context(working_table(spark, df, name))
+        marked = keep(id_and_text.mapInArrow(prints, "doc_id long, key long, check long, tokens array<int>"), "fingerprints")
+        classes = (
+            marked.where(F.col("key").isNotNull())
+            .groupBy("key", "check")
+            .agg(F.coalesce(F.min("doc_id"), F.first("key")).alias("node"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
+        )
+        classes = keep(classes, "classes")
+        buckets = chosen_buckets(classes.select("node", "tokens"), runs_for(recall, similarity))
+
+        of_node = buckets.groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("met"))
+        of_node = keep(of_node.join(classes.drop("tokens"), "node"), "members")
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(shingles(word_hashes(text.as_py())) >> np.uint64(32)).astype(np.uint32).view(np.int32) for text in batch.column(0)]
+                found = [np.unique(s) for s in found]
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.list_(pa.int32()))], names=[*batch.schema.names[1:], "shingles"])
+
+        texts = id_and_text.withColumnRenamed("doc_id", "node").join(of_node, "node").dropDuplicates(["node"])
+        member_sets = texts.select("text", "node", "copies", "met").mapInArrow(
+            sets, "node long, copies long, met array<struct<bucket:long,size:long>>, shingles array<int>"
+        )
+        met = member_sets.select(
+            "node", "copies", "shingles", F.sort_array(F.col("met.bucket")).alias("buckets"), F.explode("met").alias("m")
+        )
+        blocks = F.ceil(F.col("m.size") / BUCKET).cast("int")
+        met = met.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node", "m.bucket"), F.col("blocks")).cast("int"))
+        # Every two blocks of a large bucket meet in one task.
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        tasks = met.select("node", "copies", "shingles", "buckets", "m.bucket", "block", other.alias("other")).select(
+            "node", "copies", "shingles", "buckets", "bucket", "block",
+            F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        )
+        compared = tasks.groupBy("bucket", "left", "right").applyInArrow(_compare(similarity), "node long, links long, root long")
+        compared = keep(compared, "compared")
+
+        groups = connected_components(compared.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+        links = compared.groupBy("node").agg(F.sum("links").alias("links"))
+        of_class = classes.drop("tokens").join(links, "node", "left").join(groups, "node", "left")
+        found = marked.drop("tokens").join(of_class, ["key", "check"], "left").select(
+            "doc_id",
+            F.coalesce("component", "node", "doc_id").alias("class_id"),
+            (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            (F.coalesce("copies", F.lit(1)) - 1).alias("n_copies"),
+        )
+        return materialize(spark, found, "similar-documents")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

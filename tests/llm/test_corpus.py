@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from corpus_pipeline import mixed_sources
 from fleetlens.llm.components import connected_components
@@ -150,3 +151,17 @@ def test_mixed_corpus_has_the_texts_it_takes(spark):
     got = mixed_sources(spark, docs, "").collect()
     assert {r.doc_id: r.copies for r in got} == copies and len(got) == len(copies) < len(rows)
     assert {(r.doc_id, r.text, r.source) for r in got} <= set(rows)
+
+
+@pytest.mark.parametrize(
+    "job, large", [(remove_repeated_lines, {"lines", "line-pairs", "line-words"}), (similar_documents, {"fingerprints", "paths", "members"})]
+)
+def test_large_intermediate_tables_go_after_use(spark, job, large):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    rng = random.Random(8)
+    text = " ".join(_words(rng, 40))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, None)], "doc_id long, text string")
+    assert job(docs).count() > 0
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before}
+    assert left and not left & large
